@@ -216,3 +216,34 @@ __all__ = [
     "staging_rejects",
     "strict_staging_load",
 ]
+
+
+# Reference SQL for the delivery inventories, over the stored `pos_lines`
+# table (runs unchanged on DuckDB); used by the tests.
+
+FILE_LAYOUTS_SQL = r"""
+WITH first AS (
+  SELECT file_name, starts_with(line, chr(65279)) AS has_bom,
+         regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS header
+  FROM pos_lines WHERE line_no = 1),
+data AS (
+  SELECT file_name, count(*) AS n FROM pos_lines
+  WHERE line_no > 1 AND regexp_replace(line, '\r$', '') <> '' GROUP BY file_name)
+SELECT header, count(*) AS file_count, count(*) FILTER (WHERE has_bom) AS bom_files,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS data_lines
+FROM first LEFT JOIN data USING (file_name) GROUP BY header
+"""
+
+RESENT_FILES_SQL = """
+WITH files AS (
+  SELECT file_name, min(arrived_at) AS arrived_at, count(*) AS n,
+         string_agg(CAST(line_no AS VARCHAR) || ':' || line, chr(10) ORDER BY line_no) AS body
+  FROM pos_lines GROUP BY file_name),
+ranked AS (
+  SELECT file_name, arrived_at,
+         first_value(file_name) OVER (PARTITION BY n, body ORDER BY arrived_at, file_name) AS original
+  FROM files)
+SELECT file_name, original, arrived_at FROM ranked WHERE file_name <> original
+"""
+
+REFERENCE_SQL = {"file_layouts": FILE_LAYOUTS_SQL, "resent_files": RESENT_FILES_SQL}

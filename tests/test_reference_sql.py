@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from starkiln.plans import checks, reports
+from starkiln.plans import checks, loads, reports
 from tests.conftest import data_root
 from tests.support import assert_same_rows, duck
 
@@ -21,3 +21,11 @@ def test_matches_reference_sql(spark, module, name, folder):
         pytest.skip(f"{folder} not present")
     result = getattr(module, name)(spark, tables_dir)
     assert_same_rows(result, duck(tables_dir), module.REFERENCE_SQL[name])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", list(loads.REFERENCE_SQL))
+def test_delivery_inventories_match_reference_sql(spark, name, folder):
+    tables_dir = os.path.join(data_root(), folder)
+    result = getattr(loads, name)(spark, tables_dir)
+    assert_same_rows(result, duck(tables_dir), loads.REFERENCE_SQL[name])
