@@ -82,3 +82,31 @@ LENIENT = Profile(
 )
 
 MONEY_SCALE = 2
+
+
+def struct(ddl: str):
+    """A StructType from 'name type, ...' text, built without a Spark session.
+
+    Types: string, bigint, int, double, boolean, date, timestamp, decimal(p,s).
+    """
+    import re
+
+    from pyspark.sql import types as T
+
+    simple = {
+        "string": T.StringType(),
+        "bigint": T.LongType(),
+        "int": T.IntegerType(),
+        "double": T.DoubleType(),
+        "boolean": T.BooleanType(),
+        "date": T.DateType(),
+        "timestamp": T.TimestampType(),
+    }
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, kind = part.split(None, 1)
+        kind = kind.strip().lower()
+        match = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", kind)
+        dtype = T.DecimalType(int(match.group(1)), int(match.group(2))) if match else simple[kind]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)

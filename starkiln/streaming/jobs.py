@@ -21,36 +21,36 @@ from pyspark.sql.types import StructType
 from starkiln.operators import conform, dimensions, facts
 from starkiln.operators.keys import max_key
 from starkiln.operators.lookup import lookup_join
-from starkiln.schema import STAGING_COLUMNS
+from starkiln.schema import STAGING_COLUMNS, struct
 from starkiln.sources.csv_lines import scan_positional
 from starkiln.streaming.ledger import BatchLedger
 
-LINES_SCHEMA = StructType.fromDDL("file_name string, line_no bigint, arrived_at timestamp, line string")
-TXN_SCHEMA = StructType.fromDDL(
+LINES_SCHEMA = struct("file_name string, line_no bigint, arrived_at timestamp, line string")
+TXN_SCHEMA = struct(
     "transaction_id string, transaction_date date, customer_id string, gender string, age bigint, "
     "product_category string, quantity bigint, price_per_unit decimal(10,2), total_amount decimal(10,2), "
     "source_file string, loaded_at timestamp"
 )
-STAGED_LINE_SCHEMA = StructType.fromDDL(
+STAGED_LINE_SCHEMA = struct(
     "file_name string, line_no bigint, transaction_id string, transaction_date string, customer_id string, "
     "gender string, age bigint, product_category string, quantity bigint, price_per_unit decimal(10,2), "
     "total_amount decimal(12,2)"
 )
-REJECT_SCHEMA = StructType.fromDDL("file_name string, line_no bigint, raw_line string, reject_reason string")
-FILE_LOG_SCHEMA = StructType.fromDDL(
+REJECT_SCHEMA = struct("file_name string, line_no bigint, raw_line string, reject_reason string")
+FILE_LOG_SCHEMA = struct(
     "file_name string, arrived_at timestamp, loaded bigint, rejected bigint, discarded bigint"
 )
-DAILY_SCHEMA = StructType.fromDDL("transaction_date date, sales bigint, revenue decimal(38,2)")
-LATE_SCHEMA = StructType.fromDDL("late_rows bigint, late_revenue decimal(38,2)")
-MAX_DATE_SCHEMA = StructType.fromDDL("max_date date")
-SEEN_SCHEMA = StructType.fromDDL("transaction_id string")
-CUSTOMER_SCHEMA = StructType.fromDDL("customer_key bigint, customer_id string, gender string, age bigint")
-PRODUCT_SCHEMA = StructType.fromDDL("product_key bigint, product_category string")
-DATE_SCHEMA = StructType.fromDDL(
+DAILY_SCHEMA = struct("transaction_date date, sales bigint, revenue decimal(38,2)")
+LATE_SCHEMA = struct("late_rows bigint, late_revenue decimal(38,2)")
+MAX_DATE_SCHEMA = struct("max_date date")
+SEEN_SCHEMA = struct("transaction_id string")
+CUSTOMER_SCHEMA = struct("customer_key bigint, customer_id string, gender string, age bigint")
+PRODUCT_SCHEMA = struct("product_key bigint, product_category string")
+DATE_SCHEMA = struct(
     "date_key bigint, full_date date, year int, month int, day int, weekday string"
 )
 STAGING_SCHEMA = StructType([f for f in TXN_SCHEMA.fields if f.name in STAGING_COLUMNS])
-FACT_SCHEMA = StructType.fromDDL(
+FACT_SCHEMA = struct(
     "sales_key bigint, transaction_id string, customer_key bigint, product_key bigint, date_key bigint, "
     "quantity bigint, price_per_unit decimal(10,2), total_amount decimal(12,2)"
 )
