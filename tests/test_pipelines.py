@@ -55,7 +55,10 @@ def summary(spark, warehouse_dir):
     t = {n: wh.table(n) for n in ("dim_customer", "dim_product", "dim_date", "fact_sales")}
     report = {r[0]: r[3] for r in checks.validation_report(staging, t["dim_customer"], t["dim_product"], t["dim_date"], t["fact_sales"]).collect()}
     passed = all(v for k, v in report.items() if k != "null_fk") and report["null_fk"]
-    total = lambda df: df.agg({"total_amount": "sum"}).collect()[0][0]
+
+    def total(df):
+        return df.agg({"total_amount": "sum"}).collect()[0][0]
+
     return (
         staging.count(),
         t["dim_customer"].count(),
@@ -70,8 +73,11 @@ def summary(spark, warehouse_dir):
 
 def as_expected(values):
     *counts, staged, fact, passed = values
-    norm = lambda v: None if v is None else Decimal(v)
-    return (*counts, norm(staged), norm(fact), passed)
+    return (*counts, _decimal(staged), _decimal(fact), passed)
+
+
+def _decimal(value):
+    return None if value is None else Decimal(value)
 
 
 @pytest.mark.parametrize("name", list(FIXTURES))

@@ -64,7 +64,10 @@ def made_up_loads():
     """Made up for the test: five load groups, with late rows, repeated ids,
     NULL ids and a customer whose second (gender, age) tuple arrives later."""
     d = datetime.date
-    t = lambda day, hour=0: datetime.datetime(2024, 1, day, hour, tzinfo=UTC)
+
+    def t(day, hour=0):
+        return datetime.datetime(2024, 1, day, hour, tzinfo=UTC)
+
     return [
         [
             txn("A", d(2024, 1, 1), "C1", "F", 30, "Books", "10.00", "f1", t(2)),
