@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.dates import parse_ymd
 from starkiln.functions.numbers import is_integer_text, is_number_text, parse_integer, parse_money
 from starkiln.functions.text import exceeds_bytes
+from starkiln.operators.fences import computed_once
 from starkiln.schema import (
     INTEGER_COLUMNS,
     LENIENT,
@@ -103,13 +104,15 @@ def classify_lenient(positional: DataFrame) -> DataFrame:
         reason.alias("reject_reason"),
         status.alias("status"),
     )
-    return typed.select(
-        "file_name",
-        "line_no",
-        "raw_line",
-        *[F.when(F.col("status") == LOADED, F.col(c)).alias(c) for c in STAGING_COLUMNS],
-        "reject_reason",
-        "status",
+    return computed_once(
+        typed.select(
+            "file_name",
+            "line_no",
+            "raw_line",
+            *[F.when(F.col("status") == LOADED, F.col(c)).alias(c) for c in STAGING_COLUMNS],
+            "reject_reason",
+            "status",
+        )
     )
 
 
@@ -142,11 +145,13 @@ def classify_strict(header_bound: DataFrame) -> DataFrame:
     typed = header_bound.select(
         "file_name", "line_no", *_typed_columns(STRICT, date_text=False), reason.alias("reject_reason")
     )
-    return typed.select(
-        "file_name",
-        "line_no",
-        *[F.when(F.col("reject_reason").isNull(), F.col(c)).alias(c) for c in STAGING_COLUMNS],
-        "reject_reason",
+    return computed_once(
+        typed.select(
+            "file_name",
+            "line_no",
+            *[F.when(F.col("reject_reason").isNull(), F.col(c)).alias(c) for c in STAGING_COLUMNS],
+            "reject_reason",
+        )
     )
 
 

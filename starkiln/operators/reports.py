@@ -180,20 +180,22 @@ STAGED_TUPLE = [
 def duplicate_transactions(staging: DataFrame) -> DataFrame:
     """Transaction ids staged more than once: rows, distinct tuples and files.
 
-    Rows are first collapsed per (full tuple, source_file), so the second
-    aggregation sees one row per distinct copy.
+    Most ids occur once, so repeated ids are found first with a narrow
+    (id, count) aggregation; only the rows of those ids then go through the
+    wide distinct counts, instead of shuffling every row's full tuple.
     """
-    copies = (
-        staging.filter(F.col("transaction_id").isNotNull())
-        .groupBy(*STAGED_TUPLE, "source_file")
-        .agg(F.count(F.lit(1)).alias("_rows"))
+    with_id = staging.filter(F.col("transaction_id").isNotNull())
+    repeated = (
+        with_id.groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .filter(F.col("row_count") >= 2)
     )
-    per_id = copies.groupBy("transaction_id").agg(
-        F.sum("_rows").cast("bigint").alias("row_count"),
+    rows = lookup_join(with_id.select(*STAGED_TUPLE, "source_file"), repeated.select("transaction_id"), "transaction_id", "left_semi")
+    per_id = rows.groupBy("transaction_id").agg(
         F.count_distinct(F.struct(*STAGED_TUPLE[1:])).cast("bigint").alias("distinct_rows"),
         F.count_distinct("source_file").cast("bigint").alias("files"),
     )
-    return per_id.filter(F.col("row_count") >= 2)
+    return repeated.join(per_id, "transaction_id").select("transaction_id", "row_count", "distinct_rows", "files")
 
 
 def total_mismatch_report(staging: DataFrame) -> DataFrame:

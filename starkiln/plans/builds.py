@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starkiln.operators import checks, dimensions, facts
 from starkiln.operators.keys import with_dense_key
 from starkiln.plans.common import count_rows, reader, warehouse
-from starkiln.plans.loads import write_lenient_load, write_strict_load
+from starkiln.plans.loads import delivered_lines, write_lenient_load, write_strict_load
 from starkiln.schema import STAGING_COLUMNS
 from starkiln.sources.warehouse import Warehouse
 
@@ -169,7 +169,7 @@ def lenient_star_build(
     """
     wh = warehouse(spark, warehouse_dir)
     version = wh.new_version()
-    loaded = write_lenient_load(wh, version, reader(spark, tables_dir)("pos_lines"), max_errors)
+    loaded = write_lenient_load(wh, version, delivered_lines(spark, tables_dir), max_errors)
     staging = loaded["staging"].select(*STAGING_COLUMNS)
     built = lenient_star(wh, version, staging)
     wh.publish(version)
@@ -188,7 +188,7 @@ def strict_star_build(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     """
     wh = warehouse(spark, warehouse_dir)
     version = wh.new_version()
-    staging = write_strict_load(wh, version, reader(spark, tables_dir)("pos_lines"))
+    staging = write_strict_load(wh, version, delivered_lines(spark, tables_dir))
     built = strict_star(wh, version, staging)
     wh.publish(version)
     return built["fact_sales"]

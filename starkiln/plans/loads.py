@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.dates import parse_ymd
 from starkiln.operators import conform, files
+from starkiln.operators.fences import spread
 from starkiln.plans.common import BadRecordsError, reader, remove_own_folder, warehouse
 from starkiln.schema import STAGING_COLUMNS
 from starkiln.sources.csv_lines import scan_header, scan_positional
@@ -20,8 +21,9 @@ from starkiln.sources.warehouse import Warehouse
 DEFAULT_MAX_ERRORS = 50
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reader(spark, tables_dir)("pos_lines")
+def delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered lines, spread over enough tasks for the parsing work."""
+    return spread(reader(spark, tables_dir)("pos_lines"))
 
 
 def lenient_classified(lines: DataFrame) -> DataFrame:
@@ -30,47 +32,47 @@ def lenient_classified(lines: DataFrame) -> DataFrame:
 
 def csv_scan_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered line split into positional fields, as the bulk loader reads them."""
-    return scan_positional(_lines(spark, tables_dir))
+    return scan_positional(delivered_lines(spark, tables_dir))
 
 
 def csv_scan_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data record with its fields bound by its file's header names."""
-    return scan_header(_lines(spark, tables_dir))
+    return scan_header(delivered_lines(spark, tables_dir))
 
 
 def staging_conform_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header-bound records converted to strict staging types, with reasons for bad ones."""
-    return conform.classify_strict(scan_header(_lines(spark, tables_dir)))
+    return conform.classify_strict(scan_header(delivered_lines(spark, tables_dir)))
 
 
 def staging_conform_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positional records converted to lenient staging types; empty records discarded."""
-    return conform.conform_lenient(scan_positional(_lines(spark, tables_dir)))
+    return conform.conform_lenient(scan_positional(delivered_lines(spark, tables_dir)))
 
 
 def staging_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the lenient load rejects, verbatim with a reason (the bad file)."""
-    return conform.rejects(lenient_classified(_lines(spark, tables_dir)))
+    return conform.rejects(lenient_classified(delivered_lines(spark, tables_dir)))
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded, rejected and discarded line counts of a lenient load (the load log)."""
-    return conform.load_summary(lenient_classified(_lines(spark, tables_dir)))
+    return conform.load_summary(lenient_classified(delivered_lines(spark, tables_dir)))
 
 
 def file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory of header layouts: files, BOM files and data lines per header."""
-    return files.file_layouts(_lines(spark, tables_dir))
+    return files.file_layouts(delivered_lines(spark, tables_dir))
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files delivered again under another name, with the original they copy."""
-    return files.resent_files(_lines(spark, tables_dir))
+    return files.resent_files(delivered_lines(spark, tables_dir))
 
 
 def profile_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data records that the strict and lenient rules treat differently."""
-    lines = _lines(spark, tables_dir)
+    lines = delivered_lines(spark, tables_dir)
     lenient = lenient_classified(lines).select(
         "file_name", "line_no", (F.col("status") == conform.LOADED).alias("lenient_ok")
     )
@@ -85,7 +87,7 @@ def profile_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar dates written in two or more ways among loaded records."""
-    loaded = conform.loaded_rows(lenient_classified(_lines(spark, tables_dir)))
+    loaded = conform.loaded_rows(lenient_classified(delivered_lines(spark, tables_dir)))
     dated = loaded.select("transaction_date", parse_ymd(F.col("transaction_date")).alias("full_date")).filter(
         F.col("full_date").isNotNull()
     )
@@ -145,7 +147,7 @@ def lenient_staging_load(
     """
     wh = warehouse(spark, warehouse_dir)
     version = wh.new_version()
-    out = write_lenient_load(wh, version, _lines(spark, tables_dir), max_errors)
+    out = write_lenient_load(wh, version, delivered_lines(spark, tables_dir), max_errors)
     wh.publish(version)
     return out["staging"].select(*STAGING_COLUMNS)
 
@@ -179,7 +181,7 @@ def strict_staging_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
     """Load the CSV exports by header name into strict staging, all records or none."""
     wh = warehouse(spark, warehouse_dir)
     version = wh.new_version()
-    staging = write_strict_load(wh, version, _lines(spark, tables_dir))
+    staging = write_strict_load(wh, version, delivered_lines(spark, tables_dir))
     wh.publish(version)
     return staging
 
@@ -190,7 +192,7 @@ def dedup_staging_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
     Writes the skipped files (with the original each one copies) beside the
     staging table, and returns the staged rows with file_name and line_no.
     """
-    lines = _lines(spark, tables_dir)
+    lines = delivered_lines(spark, tables_dir)
     wh = warehouse(spark, warehouse_dir)
     version = wh.new_version()
     skipped = wh.write(version, "skipped_files", files.resent_files(lines).coalesce(1))
