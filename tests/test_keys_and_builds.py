@@ -122,3 +122,26 @@ def test_fact_rows_equal_full_join_by_natural_values(spark, sf001, profile):
     if profile == "strict":
         expected = [(None, *r[1:]) for r in expected]
     assert row_multiset(spark_rows(resolved)) == row_multiset(expected)
+
+
+def test_hot_key_split_gives_the_same_fact(spark, sf001):
+    staging = spark.read.parquet(os.path.join(sf001, "retail_txn.parquet")).select(*STAGING)
+    cust = dimensions.dim_customer(staging)
+    prod = dimensions.dim_product(staging)
+    dates = dimensions.dim_date_lenient(staging)
+    broadcast_rows = spark_rows(facts.lenient_fact_rows(staging, cust, prod, dates))
+    spark.conf.set("starkiln.broadcast.maxRows", "100")
+    try:
+        split = facts.lenient_fact_rows(staging, cust, prod, dates)
+        split_rows = spark_rows(split)
+    finally:
+        spark.conf.unset("starkiln.broadcast.maxRows")
+    assert row_multiset(split_rows) == row_multiset(broadcast_rows)
+
+
+def test_hot_keys_bound(spark):
+    from starkiln.operators.lookup import hot_keys
+
+    rows = [("WALK-IN",)] * 40 + [(f"C{i}",) for i in range(60)] + [(None,)] * 50
+    df = spark.createDataFrame(rows, "customer_id string")
+    assert [r[0] for r in hot_keys(df, "customer_id", 0.1).collect()] == ["WALK-IN"]
