@@ -259,6 +259,8 @@ def fact_incremental_append(
 ) -> DataFrame:
     """Append facts for transactions loaded at or after `since`.
 
+    With `since=None` the run continues after the loaded_at reached by the
+    previous run of this job on the same warehouse (all rows when none ran).
     New customers, categories and dates are merged into the dimensions first;
     stored fact rows are never rewritten and new sales keys continue after the
     largest stored one. The loaded_at reached is recorded for the next run.
@@ -267,7 +269,12 @@ def fact_incremental_append(
     names = ["dim_customer", "dim_product", "dim_date", "fact_sales"]
     wh = _seeded(spark, tables_dir, warehouse_dir, names)
     txn = _staging(spark, tables_dir)
-    new = txn.filter(F.col("loaded_at") >= F.lit(since)) if since is not None else txn
+    if since is not None:
+        new = txn.filter(F.col("loaded_at") >= F.lit(since))
+    else:
+        runs = wh.runs("fact_incremental_append")
+        reached = runs.agg(F.max("reached")).first()[0] if runs is not None else None
+        new = txn.filter(F.col("loaded_at") > F.lit(reached)) if reached is not None else txn
     new = new.select(*STAGING_COLUMNS, "loaded_at").checkpoint(eager=True)
     staging = new.select(*STAGING_COLUMNS)
 
@@ -279,5 +286,65 @@ def fact_incremental_append(
     appended = facts.append_facts(wh.table("fact_sales"), rows)
     wh.append("fact_sales", appended.checkpoint(eager=True))
     reached = new.agg(F.max("loaded_at")).first()[0]
-    wh.record_run("fact_incremental_append", {"since": since, "reached": reached or since})
+    if reached is not None:
+        wh.record_run("fact_incremental_append", {"reached": reached})
     return wh.table("fact_sales")
+
+
+# Reference SQL for the build results that do not depend on key values,
+# stated over the stored `retail_txn` table (runs unchanged on DuckDB).
+
+DIM_DATE_LENIENT_SQL = """
+SELECT DISTINCT CAST(strftime(transaction_date, '%Y%m%d') AS BIGINT) AS date_key,
+       transaction_date AS full_date,
+       CAST(year(transaction_date) AS INTEGER) AS year,
+       CAST(month(transaction_date) AS INTEGER) AS month,
+       CAST(day(transaction_date) AS INTEGER) AS day,
+       rpad(upper(dayname(transaction_date)), 9, ' ') AS weekday
+FROM retail_txn
+"""
+
+_BUILD_COUNTS = """
+WITH tuples AS (SELECT DISTINCT customer_id, gender, age FROM retail_txn),
+     variants AS (SELECT customer_id, count(*) AS k FROM tuples WHERE customer_id IS NOT NULL GROUP BY customer_id),
+     facts AS (
+       SELECT count(*) AS n, sum(s.total_amount) AS revenue
+       FROM retail_txn s JOIN tuples t ON s.customer_id = t.customer_id
+       WHERE s.product_category IS NOT NULL)
+"""
+
+STRICT_WAREHOUSE_BUILD_SQL = _BUILD_COUNTS + """
+SELECT 'DIM_CUSTOMER' AS table_name, (SELECT count(*) FROM tuples) AS row_count
+UNION ALL SELECT 'DIM_PRODUCT', (SELECT count(*) FROM (SELECT DISTINCT product_category FROM retail_txn))
+UNION ALL SELECT 'DIM_DATE', (SELECT count(DISTINCT transaction_date) FROM retail_txn)
+UNION ALL SELECT 'FACT_SALES', (SELECT n FROM facts)
+"""
+
+LENIENT_DIMENSION_BUILD_SQL = _BUILD_COUNTS + """
+SELECT 'DIM_CUSTOMER' AS table_name, (SELECT count(*) FROM tuples) AS row_count
+UNION ALL SELECT 'DIM_PRODUCT', (SELECT count(*) FROM (SELECT DISTINCT product_category FROM retail_txn))
+UNION ALL SELECT 'DIM_DATE', (SELECT count(DISTINCT transaction_date) FROM retail_txn)
+"""
+
+LENIENT_BUILD_AND_VALIDATE_SQL = _BUILD_COUNTS + """,
+     s AS (SELECT count(*) AS n, count(DISTINCT customer_id) AS c, count(DISTINCT product_category) AS p,
+                  sum(total_amount) AS r FROM retail_txn),
+     results AS (
+       SELECT 'fact_rows' AS name, CAST(s.n AS DECIMAL(38,2)) AS expected, CAST(f.n AS DECIMAL(38,2)) AS actual
+       FROM s, facts f
+       UNION ALL SELECT 'customer_distinct', s.c, (SELECT count(*) FROM tuples) FROM s
+       UNION ALL SELECT 'product_distinct', s.p,
+                        (SELECT count(*) FROM (SELECT DISTINCT product_category FROM retail_txn)) FROM s
+       UNION ALL SELECT 'revenue', s.r, f.revenue FROM s, facts f
+       UNION ALL SELECT 'null_fk', 0, 0)
+SELECT name AS "check", CAST(expected AS DECIMAL(38,2)) AS expected, CAST(actual AS DECIMAL(38,2)) AS actual,
+       expected IS NOT DISTINCT FROM actual AS passed
+FROM results
+"""
+
+REFERENCE_SQL = {
+    "dim_date_lenient": DIM_DATE_LENIENT_SQL,
+    "strict_warehouse_build": STRICT_WAREHOUSE_BUILD_SQL,
+    "lenient_dimension_build": LENIENT_DIMENSION_BUILD_SQL,
+    "lenient_build_and_validate": LENIENT_BUILD_AND_VALIDATE_SQL,
+}

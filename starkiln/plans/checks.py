@@ -110,6 +110,14 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def validation_report_and_sample(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The five checks, plus up to five star-join rows showing that keys resolve."""
+    read = reader(spark, tables_dir)
+    fact, dates, customers, products = read("wh_fact"), read("wh_date"), read("wh_customer"), read("wh_product")
+    report = checks.validation_report(read("retail_txn"), customers, products, dates, fact)
+    return report, checks.star_sample(fact, dates, customers, products)
+
+
 def staging_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten staged rows for a quick look."""
     return reader(spark, tables_dir)("retail_txn").limit(10)

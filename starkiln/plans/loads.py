@@ -98,6 +98,20 @@ def date_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_day.filter(F.col("spellings") >= 2)
 
 
+def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records of a lenient load per reason: records, files, first example.
+
+    Points at what to fix at the source: which rule fails, how often, in how
+    many delivered files, with the earliest failing line as an example.
+    """
+    bad = conform.rejects(lenient_classified(delivered_lines(spark, tables_dir)))
+    return bad.groupBy("reject_reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count_distinct("file_name").cast("bigint").alias("files"),
+        F.min_by(F.struct("file_name", "line_no", "raw_line"), F.struct("file_name", "line_no")).alias("_first"),
+    ).select("reject_reason", "records", "files", "_first.file_name", "_first.line_no", "_first.raw_line")
+
+
 # Loads that write -------------------------------------------------------------
 
 

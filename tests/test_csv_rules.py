@@ -162,3 +162,21 @@ def test_date_text_variants(spark, folder):
                 texts.setdefault(day, Counter())[values[1]] += 1
     expected = {d: (len(c), sum(c.values())) for d, c in texts.items() if len(c) >= 2}
     assert result == expected
+
+
+def test_rejects_by_reason_totals(spark, sf001):
+    rows = spark_rows(loads.rejects_by_reason(spark, sf001))
+    expected = Counter(R.lenient(line, n)[0] for _, n, line in pos_lines("sf0.01"))["rejected"]
+    assert sum(r[1] for r in rows) == expected
+    assert all(r[2] >= 1 and r[5] for r in rows)
+
+
+def test_dedup_load_equals_all_files_minus_copies(spark, sf001):
+    staged = spark_rows(loads.dedup_staging_load(spark, sf001))
+    copies = {r[0] for r in spark_rows(loads.resent_files(spark, sf001))}
+    expected = []
+    for f, n, line in pos_lines("sf0.01"):
+        status, values = R.lenient(line, n)
+        if status == "loaded" and f not in copies:
+            expected.append((f, n, *values))
+    assert copies and row_multiset(staged) == row_multiset(expected)

@@ -70,3 +70,22 @@ def test_fact_incremental_append(spark, sf001, workdir):
     ).fetchall()
     got = [(r[1], r[4], r[5], r[6], r[7]) for r in new]
     assert row_multiset(got) == row_multiset(expected)
+
+
+def test_incremental_resume_adds_nothing_twice(spark, sf001, workdir):
+    first = builds.fact_incremental_append(spark, sf001, warehouse_dir=workdir).count()
+    again = builds.fact_incremental_append(spark, sf001, since=None, warehouse_dir=workdir).count()
+    assert again == first
+
+
+def test_lenient_fact_build_uses_stored_keys(spark, sf001, workdir):
+    built = builds.lenient_fact_build(spark, sf001, warehouse_dir=workdir)
+    keys = [r[0] for r in spark_rows(built.select("sales_key"))]
+    assert len(keys) == len(set(keys)) and min(keys) >= 1
+    sql = """SELECT s.transaction_id, c.customer_key, p.product_key, d.date_key, s.quantity, s.price_per_unit,
+                    CAST(s.total_amount AS DECIMAL(12,2))
+             FROM retail_txn s JOIN wh_customer c ON s.customer_id = c.customer_id
+             JOIN wh_product p ON s.product_category = p.product_category
+             JOIN wh_date d ON s.transaction_date = d.full_date"""
+    got = spark_rows(built.drop("sales_key"))
+    assert row_multiset(got) == row_multiset(duck(sf001).execute(sql).fetchall())

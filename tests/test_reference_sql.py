@@ -6,11 +6,15 @@ import os
 
 import pytest
 
-from starkiln.plans import checks, loads, reports
+from starkiln.plans import builds, checks, loads, reports
 from tests.conftest import data_root
 from tests.support import assert_same_rows, duck
 
-CASES = [(reports, name) for name in reports.REFERENCE_SQL] + [(checks, name) for name in checks.REFERENCE_SQL]
+CASES = (
+    [(reports, name) for name in reports.REFERENCE_SQL]
+    + [(checks, name) for name in checks.REFERENCE_SQL]
+    + [(builds, name) for name in builds.REFERENCE_SQL]
+)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
