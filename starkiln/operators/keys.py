@@ -15,6 +15,13 @@ Keys here are dense (start, start+1, ...) in the order of the given columns:
 When the order columns are all the columns, tied rows are identical and
 interchangeable, so a rerun gives the same (row, key) pairs. A tie-break
 column spreads large runs of identical rows over several range partitions.
+
+`with_unique_key` is the one-pass variant for very large tables whose keys
+only need to be distinct, positive and repeatable (fact rows): the key is
+the range partition's index shifted left by 33 bits plus the row's position
+in its sorted partition. With a fixed partition count the layout is a
+function of the data, so reruns give the same keys, and no checkpoint (a
+second full write of the table) is needed. Keys are not dense.
 """
 
 from __future__ import annotations
@@ -62,3 +69,28 @@ def with_dense_key(
 def max_key(df: DataFrame, key_col: str) -> Column:
     """Scalar subquery: the largest `key_col` value, 0 for an empty table."""
     return df.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("bigint")).scalar()
+
+
+def with_unique_key(
+    df: DataFrame,
+    order_cols: list[str] | tuple[str, ...],
+    key_col: str,
+    start: int | Column = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add distinct, repeatable keys >= start without materialising the table."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = df.columns
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    order.append(F.col("_tie").asc())
+    ranged = tied.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    position_mask = (1 << _POSITION_BITS) - 1
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    key = (
+        start_col
+        + F.spark_partition_id().cast("bigint") * F.lit(1 << _POSITION_BITS)
+        + F.monotonically_increasing_id().bitwiseAND(F.lit(position_mask))
+    )
+    return ranged.select(key.cast("bigint").alias(key_col), *columns)

@@ -145,3 +145,9 @@ def test_hot_keys_bound(spark):
     rows = [("WALK-IN",)] * 40 + [(f"C{i}",) for i in range(60)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "customer_id string")
     assert [r[0] for r in hot_keys(df, "customer_id", 0.1).collect()] == ["WALK-IN"]
+
+
+def test_fact_keys_repeat_on_rerun(spark, sf001):
+    first = row_multiset(spark_rows(builds.fact_sales_lenient(spark, sf001)))
+    second = row_multiset(spark_rows(builds.fact_sales_lenient(spark, sf001)))
+    assert first == second
