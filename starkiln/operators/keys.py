@@ -17,11 +17,14 @@ interchangeable, so a rerun gives the same (row, key) pairs. A tie-break
 column spreads large runs of identical rows over several range partitions.
 
 `with_unique_key` is the one-pass variant for very large tables whose keys
-only need to be distinct, positive and repeatable (fact rows): the key is
-the range partition's index shifted left by 33 bits plus the row's position
-in its sorted partition. With a fixed partition count the layout is a
-function of the data, so reruns give the same keys, and no checkpoint (a
-second full write of the table) is needed. Keys are not dense.
+only need to be distinct, positive and repeatable (fact rows): rows are hash
+partitioned on their values (plus the tie-break, which spreads identical
+rows), sorted inside each partition, and the key is the partition index
+shifted left by 33 bits plus the row's position. Hash placement is a pure
+function of the values (range bounds are not: their sampling is seeded per
+run), so with a fixed partition count a rerun on the same input gives the
+same keys, and no checkpoint (a second full write of the table) is needed.
+Keys are not dense.
 """
 
 from __future__ import annotations
@@ -85,7 +88,7 @@ def with_unique_key(
     order = [F.col(c).asc_nulls_last() for c in order_cols]
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     order.append(F.col("_tie").asc())
-    ranged = tied.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    spread = tied.repartition(n, *[F.col(c) for c in order_cols], F.col("_tie")).sortWithinPartitions(*order)
     position_mask = (1 << _POSITION_BITS) - 1
     start_col = start if isinstance(start, Column) else F.lit(start)
     key = (
@@ -93,4 +96,4 @@ def with_unique_key(
         + F.spark_partition_id().cast("bigint") * F.lit(1 << _POSITION_BITS)
         + F.monotonically_increasing_id().bitwiseAND(F.lit(position_mask))
     )
-    return ranged.select(key.cast("bigint").alias(key_col), *columns)
+    return spread.select(key.cast("bigint").alias(key_col), *columns)
