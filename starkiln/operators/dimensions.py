@@ -24,13 +24,13 @@ class InvalidDateError(ValueError):
 def dim_customer(staging: DataFrame) -> DataFrame:
     """One row per distinct (customer_id, gender, age), keyed 1..n in that order."""
     tuples = staging.select(*CUSTOMER_ATTRIBUTES).distinct()
-    return with_dense_key(tuples, CUSTOMER_ATTRIBUTES, "customer_key")
+    return with_dense_key(tuples, CUSTOMER_ATTRIBUTES, "customer_key", expect_small=True)
 
 
 def dim_product(staging: DataFrame) -> DataFrame:
     """One row per distinct product_category (NULL included), keyed 1..n."""
     categories = staging.select("product_category").distinct()
-    return with_dense_key(categories, ["product_category"], "product_key")
+    return with_dense_key(categories, ["product_category"], "product_key", expect_small=True)
 
 
 def staged_date(staging: DataFrame, column: str = "transaction_date"):
@@ -55,7 +55,7 @@ def distinct_dates(staging: DataFrame, column: str = "transaction_date") -> Data
 def dim_date_strict(staging: DataFrame) -> DataFrame:
     """One row per sales date with its calendar parts and a generated key."""
     dates = distinct_dates(staging)
-    keyed = with_dense_key(dates, ["full_date"], "date_key")
+    keyed = with_dense_key(dates, ["full_date"], "date_key", expect_small=True)
     return keyed.select("date_key", "full_date", *date_parts(F.col("full_date")))
 
 
@@ -86,7 +86,7 @@ def new_members(stored: DataFrame, candidates: DataFrame, match_cols, key_col: s
     fresh = candidates.select(*cols).distinct()
     cond = [fresh[c].eqNullSafe(stored_tuples[c]) for c in cols]
     new = fresh.join(stored_tuples, cond, "left_anti")
-    keyed = with_dense_key(new, cols, key_col, start=max_key(stored, key_col) + 1)
+    keyed = with_dense_key(new, cols, key_col, start=max_key(stored, key_col) + 1, expect_small=True)
     return keyed.select(key_col, *cols)
 
 

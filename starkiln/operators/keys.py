@@ -32,6 +32,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starkiln.operators.lookup import max_broadcast_rows
 from starkiln.session import checkpoint_dir
 
 _POSITION_BITS = 33
@@ -43,11 +44,25 @@ def with_dense_key(
     key_col: str,
     start: int | Column = 1,
     split_ties: bool = False,
+    expect_small: bool = False,
 ) -> DataFrame:
-    """Add `key_col`, numbering rows start, start+1, ... in `order_cols` order."""
+    """Add `key_col`, numbering rows start, start+1, ... in `order_cols` order.
+
+    With `expect_small` (distinct dimension members), the rows are
+    materialised once and counted; when they fit the broadcast row limit
+    they are numbered by one ordered `row_number()`, whose single task is
+    bounded by that limit. Otherwise, and always for large inputs, the
+    range-partitioned numbering below runs. Both give the same keys.
+    """
     checkpoint_dir(df.sparkSession)
     columns = df.columns
     order = [F.col(c).asc_nulls_last() for c in order_cols]
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if expect_small:
+        df = df.checkpoint(eager=True)
+        if df.count() <= max_broadcast_rows(df):
+            numbered = F.row_number().over(Window.orderBy(*order)) - 1
+            return df.select((start_col + numbered).cast("bigint").alias(key_col), *columns)
     if split_ties:
         df = df.withColumn("_tie", F.monotonically_increasing_id())
         order.append(F.col("_tie").asc())
@@ -62,7 +77,6 @@ def with_dense_key(
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     keyed = ranged.join(F.broadcast(offsets), "_part").select(
         (start_col + F.col("_offset") + F.col("_pos")).cast("bigint").alias(key_col), *columns
     )
