@@ -61,12 +61,12 @@ def approx_amount_quantiles(staging: DataFrame, accuracy: int = 1000) -> DataFra
 def heavy_customers(staging: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Customer ids holding at least `threshold` of all rows, with their share.
 
-    Counts per id are combined map-side, so a hot id costs one partial count
-    per task. The total is the sum of the per-id counts (NULL ids included),
-    taken by a scalar subquery over the same aggregate, which Spark plans as
-    a reuse of the same shuffle rather than a second pass over the rows.
+    One pass over the rows: counts per id are combined map-side (a hot id
+    costs one partial count per task) and materialised once, one row per
+    id. The total (NULL ids included) is then summed from those counts, not
+    from a second scan of the rows.
     """
-    per_id = staging.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    per_id = staging.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
     total = per_id.agg(F.sum("_rows")).scalar()
     return per_id.filter(F.col("customer_id").isNotNull() & (F.col("_rows") >= F.lit(threshold) * total)).select(
         "customer_id", (F.col("_rows") / total).cast("double").alias("share")

@@ -38,9 +38,10 @@ def hot_keys(big: DataFrame, key: str, share: float) -> DataFrame:
     """Non-NULL keys holding at least `share` of the rows of `big`.
 
     Counts are combined map-side, so a hot key costs one partial count per
-    task. At most 1 / share keys can qualify, which bounds the result.
+    task, and materialised once so the total comes from them rather than from
+    a second scan. At most 1 / share keys can qualify, which bounds the result.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
     total = counts.agg(F.sum("_rows")).scalar()
     return counts.filter(F.col(key).isNotNull() & (F.col("_rows") >= F.lit(share) * total)).select(key)
 
