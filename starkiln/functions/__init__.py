@@ -3,6 +3,7 @@
 from starkiln.functions.dates import (
     date_parts,
     date_smart_key,
+    formatted_date_parts,
     parse_ymd,
     weekday_name,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "date_parts",
     "date_smart_key",
     "exceeds_bytes",
+    "formatted_date_parts",
     "is_integer_text",
     "is_number_text",
     "parse_integer",

@@ -35,3 +35,16 @@ def date_parts(day: Column) -> list[Column]:
         F.month(day).cast("int").alias("month"),
         F.dayofmonth(day).cast("int").alias("day"),
     ]
+
+
+def formatted_date_parts(day: Column) -> list[Column]:
+    """Year, month and day formatted as text ('yyyy', 'MM', 'dd') and read back as numbers.
+
+    Gives the same values as `date_parts`; kept for loads that derive the
+    parts from formatted text, as a date-to-text conversion would.
+    """
+    return [
+        F.date_format(day, "yyyy").cast("int").alias("year"),
+        F.date_format(day, "MM").cast("int").alias("month"),
+        F.date_format(day, "dd").cast("int").alias("day"),
+    ]

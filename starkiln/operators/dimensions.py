@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from starkiln.functions.dates import date_parts, date_smart_key, parse_ymd, weekday_name
+from starkiln.functions.dates import date_parts, date_smart_key, formatted_date_parts, parse_ymd, weekday_name
 from starkiln.operators.keys import max_key, with_dense_key
 from starkiln.schema import CUSTOMER_ATTRIBUTES
 
@@ -60,12 +60,12 @@ def dim_date_strict(staging: DataFrame) -> DataFrame:
 
 
 def date_rows(dates: DataFrame) -> DataFrame:
-    """yyyyMMdd-keyed date rows with calendar parts and weekday name."""
+    """yyyyMMdd-keyed date rows with calendar parts (read from formatted text) and weekday name."""
     day = F.col("full_date")
     return dates.select(
         date_smart_key(day).alias("date_key"),
         day.alias("full_date"),
-        *date_parts(day),
+        *formatted_date_parts(day),
         weekday_name(day).alias("weekday"),
     )
 
@@ -106,8 +106,3 @@ def new_dates(stored: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 DATE_COLUMNS = ["date_key", "full_date", "year", "month", "day", "weekday"]
-
-
-def merged(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Stored rows unchanged followed by the new rows."""
-    return stored.select(*new_rows.columns).unionByName(new_rows)

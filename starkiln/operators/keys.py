@@ -111,3 +111,16 @@ def with_unique_key(
         + F.monotonically_increasing_id().bitwiseAND(F.lit(position_mask))
     )
     return spread.select(key.cast("bigint").alias(key_col), *columns)
+
+
+def with_default_key(df: DataFrame, key_col: str, order_cols: list[str] | tuple[str, ...]) -> DataFrame:
+    """Keep supplied keys; give rows without one dense keys after the largest supplied.
+
+    Rows whose `key_col` is set keep it unchanged; the others are numbered in
+    `order_cols` order from max(supplied key) + 1, so generated keys never
+    collide with supplied ones.
+    """
+    supplied = df.filter(F.col(key_col).isNotNull())
+    missing = df.filter(F.col(key_col).isNull()).drop(key_col)
+    generated = with_dense_key(missing, order_cols, key_col, start=max_key(supplied, key_col) + 1)
+    return supplied.unionByName(generated.select(*df.columns))

@@ -21,8 +21,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.sources.tables import table_path
-
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -118,8 +116,3 @@ def _spark_type(value) -> str:
     if isinstance(value, datetime.date):
         return "date"
     return "string"
-
-
-def stored_tables(spark: SparkSession, tables_dir: str, names: dict[str, str]) -> dict[str, DataFrame]:
-    """Read stored tables: {warehouse name: stored file name}."""
-    return {name: spark.read.parquet(table_path(tables_dir, stored)) for name, stored in names.items()}

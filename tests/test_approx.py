@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from starkiln.plans import reports
 from tests.support import duck

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-import os
 
 from starkiln.plans import builds
 from tests.support import duck, row_multiset, spark_rows

@@ -151,3 +151,20 @@ def test_fact_keys_repeat_on_rerun(spark, sf001):
     first = row_multiset(spark_rows(builds.fact_sales_lenient(spark, sf001)))
     second = row_multiset(spark_rows(builds.fact_sales_lenient(spark, sf001)))
     assert first == second
+
+
+def test_default_key_keeps_supplied_keys(spark):
+    from starkiln.operators.keys import with_default_key
+
+    df = spark.createDataFrame([(5, "a"), (None, "c"), (2, "b"), (None, "b"), (None, None)], "k bigint, v string")
+    got = sorted(spark_rows(with_default_key(df, "k", ["v"])), key=lambda r: r[0])
+    assert got == [(2, "b"), (5, "a"), (6, "b"), (7, "c"), (8, None)]
+
+
+def test_formatted_parts_equal_extracted_parts(spark):
+    from starkiln.functions.dates import date_parts, formatted_date_parts
+
+    df = spark.sql("SELECT explode(sequence(DATE'1999-12-25', DATE'2000-03-05')) AS d")
+    a = spark_rows(df.select(*date_parts(F.col("d"))))
+    b = spark_rows(df.select(*formatted_date_parts(F.col("d"))))
+    assert a == b
