@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starkiln.operators import conform, dimensions, facts
 from starkiln.operators.keys import max_key
@@ -251,7 +251,9 @@ def start_star_load(
     customer id streamed earlier, so the batch appends those fan-out rows
     too: the fact stays equal to a full build over everything streamed, and
     no stored row or key is ever rewritten. Staged rows that can match (id
-    and category present) are kept in the `staging` history for this.
+    and category present) are kept in the `staging` history for this,
+    partitioned by a hash bucket of customer_id, so a batch reads only the
+    buckets of customers that gained a tuple rather than the whole history.
     """
     ledger = BatchLedger(spark, out_dir)
 
@@ -269,8 +271,15 @@ def start_star_load(
         dates = ledger.before("dim_date", batch_id + 1, DATE_SCHEMA)
         rows = facts.lenient_fact_rows(staging, customers, products, dates)
 
-        history = ledger.before("staging", batch_id, STAGING_SCHEMA)
         new_customers = ledger.only("dim_customer", batch_id, CUSTOMER_SCHEMA)
+        # At most HISTORY_BUCKETS values: the history buckets holding earlier
+        # sales of customers that gained a tuple in this batch.
+        buckets = [r[0] for r in new_customers.select(_history_bucket().alias("b")).distinct().collect()]
+        history = (
+            ledger.before("staging", batch_id, HISTORY_SCHEMA)
+            .filter(F.col("bucket").isin(buckets))
+            .drop("bucket")
+        )
         backfill = facts.lenient_fact_rows(history, new_customers, products, dates)
 
         stored_facts = ledger.before("fact_sales", batch_id, FACT_SCHEMA)
@@ -278,13 +287,21 @@ def start_star_load(
         appended = facts.with_sales_key(rows.unionByName(backfill), facts.LENIENT_FACT_COLUMNS, start=start)
         ledger.write("fact_sales", batch_id, appended)
         matchable = staging.filter(F.col("customer_id").isNotNull() & F.col("product_category").isNotNull())
-        ledger.write("staging", batch_id, matchable)
+        ledger.write("staging", batch_id, matchable.withColumn("bucket", _history_bucket()), partition_by=["bucket"])
         staging.unpersist()
 
     stream = landed_stream(spark, landing_dir, TXN_SCHEMA, files_per_batch)
     return _run(stream, process, f"{out_dir}/_checkpoint", "star_load", available_now)
 
 
+HISTORY_BUCKETS = 64
+HISTORY_SCHEMA = StructType(list(STAGING_SCHEMA.fields) + [StructField("bucket", IntegerType())])
+
+
+def _history_bucket():
+    return F.pmod(F.xxhash64("customer_id"), F.lit(HISTORY_BUCKETS)).cast("int")
+
+
 def streamed_facts(spark: SparkSession, out_dir: str) -> DataFrame:
     return BatchLedger(spark, out_dir).read("fact_sales", FACT_SCHEMA).select(
         "sales_key", *facts.LENIENT_FACT_COLUMNS

@@ -25,9 +25,12 @@ class BatchLedger:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, table: str, batch_id: int, df: DataFrame) -> None:
+    def write(self, table: str, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write (or on replay, rewrite) the rows of one batch."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(table)}/batch_id={batch_id}")
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """All committed rows of a table (without the batch_id column)."""
