@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starkiln.operators import conform, dimensions, facts
+from starkiln.operators import conform, dimensions, facts, reports
 from starkiln.operators.keys import max_key
 from starkiln.operators.lookup import lookup_join
 from starkiln.schema import STAGING_COLUMNS, struct
@@ -186,6 +186,46 @@ def late_rows_dropped(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+# Staged transactions -> late arrivals per load day ----------------------------------
+
+
+LATE_BY_DAY_SCHEMA = struct(
+    "load_day date, row_count bigint, late_rows bigint, late_revenue decimal(38,2), max_lag_days int"
+)
+
+
+def start_late_arrivals(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    threshold_days: int = 7,
+    files_per_batch: int = 2,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Per-batch partial late-arrival figures per UTC load day.
+
+    Counts and sums add up across batches and the largest lag is a maximum,
+    so a load day spread over several batches merges exactly at read time.
+    """
+    ledger = BatchLedger(spark, out_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ledger.write("late_by_day", batch_id, reports.late_arrivals_by_load_day(batch, threshold_days))
+
+    stream = landed_stream(spark, landing_dir, TXN_SCHEMA, files_per_batch)
+    return _run(stream, process, f"{out_dir}/_checkpoint", "late_arrivals", available_now)
+
+
+def late_arrivals_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    partial = BatchLedger(spark, out_dir).read("late_by_day", LATE_BY_DAY_SCHEMA)
+    return partial.groupBy("load_day").agg(
+        F.sum("row_count").cast("bigint").alias("row_count"),
+        F.sum("late_rows").cast("bigint").alias("late_rows"),
+        F.sum("late_revenue").cast("decimal(38,2)").alias("late_revenue"),
+        F.max("max_lag_days").cast("int").alias("max_lag_days"),
+    )
+
+
 # Staged transactions -> first arrival of each transaction id ------------------------
 
 

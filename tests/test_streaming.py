@@ -205,3 +205,13 @@ def test_file_loader_loads_whole_files_once(spark, workdir):
     staged = spark_rows(jobs.loaded_staging(spark, out))
     assert sorted((r[0], r[1]) for r in staged) == [("s1.csv", 2), ("s2.csv", 2), ("s3.csv", 3)]
     assert Counter(r[0] for r in spark_rows(jobs.load_rejects(spark, out))) == Counter({"s1.csv": 2, "s2.csv": 1, "s3.csv": 2})
+
+
+def test_late_arrivals_stream_equals_batch(spark, workdir):
+    from starkiln.operators import reports
+
+    groups = made_up_loads()
+    out = run_in_two_parts(spark, jobs.start_late_arrivals, groups, workdir)
+    streamed = spark_rows(jobs.late_arrivals_totals(spark, out))
+    batch = spark_rows(reports.late_arrivals_by_load_day(spark.read.parquet(os.path.join(workdir, "landing"))))
+    assert row_multiset(streamed) == row_multiset(batch)
