@@ -12,7 +12,7 @@ import pytest
 from starkiln.operators import conform
 from starkiln.plans import loads
 from starkiln.sources.csv_lines import scan_header, scan_positional
-from tests import reference_rules as R
+from tests import plain_rules as R
 from tests.conftest import data_root
 from tests.support import row_multiset, spark_rows
 
