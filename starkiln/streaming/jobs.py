@@ -43,7 +43,6 @@ FILE_LOG_SCHEMA = struct(
 DAILY_SCHEMA = struct("transaction_date date, sales bigint, revenue decimal(38,2)")
 LATE_SCHEMA = struct("late_rows bigint, late_revenue decimal(38,2)")
 MAX_DATE_SCHEMA = struct("max_date date")
-SEEN_SCHEMA = struct("transaction_id string")
 CUSTOMER_SCHEMA = struct("customer_key bigint, customer_id string, gender string, age bigint")
 PRODUCT_SCHEMA = struct("product_key bigint, product_category string")
 DATE_SCHEMA = struct(
@@ -243,33 +242,47 @@ def start_transaction_dedup(
     """Pass staged rows on, keeping only the first arrival of each transaction id.
 
     The first arrival is the earliest loaded_at, then the smallest
-    source_file, then the other columns in table order (NULLs first). Rows
-    with a NULL id all pass. Seen ids are kept in the `seen` state table.
+    source_file, then the other columns in table order (NULLs first). Each
+    id's "seen" flag lives in the streaming state store, keyed by id, so a
+    batch looks up only its own ids however long the stream has run; rows
+    with a NULL id skip the stateful step and all pass. Output goes to a
+    Parquet file sink, whose commit log makes it exactly once across restarts.
     """
-    ledger = BatchLedger(spark, out_dir)
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        first = (
-            batch.filter(F.col("transaction_id").isNotNull())
-            .groupBy("transaction_id")
-            .agg(F.min(F.struct(*_TIE_ORDER)).alias("_first"))
-        )
-        seen = ledger.before("seen", batch_id, SEEN_SCHEMA)
-        fresh = first.join(seen, "transaction_id", "left_anti")
-        kept = fresh.select("_first.*").select(*TXN_COLUMNS).unionByName(
-            batch.filter(F.col("transaction_id").isNull()).select(*TXN_COLUMNS)
-        )
-        ledger.write("rows", batch_id, kept)
-        ledger.write("seen", batch_id, fresh.select("transaction_id"))
-        batch.unpersist()
+    order, columns = list(_TIE_ORDER), list(TXN_COLUMNS)
+
+    def first_arrival(key, frames, state):
+        # Defined here so it travels to executors by value with its two lists.
+        import pandas as pd
+
+        if state.exists:
+            return
+        rows = pd.concat(list(frames), ignore_index=True)
+        state.update((True,))
+        yield rows.sort_values(order, na_position="first", kind="mergesort").head(1)[columns]
 
     stream = landed_stream(spark, landing_dir, TXN_SCHEMA, files_per_batch)
-    return _run(stream, process, f"{out_dir}/_checkpoint", "transaction_dedup", available_now)
+    firsts = (
+        stream.filter(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .applyInPandasWithState(first_arrival, TXN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    )
+    passed = firsts.unionByName(stream.filter(F.col("transaction_id").isNull()))
+    writer = (
+        passed.writeStream.queryName("transaction_dedup")
+        .format("parquet")
+        .option("path", f"{out_dir}/rows")
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 def deduplicated_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchLedger(spark, out_dir).read("rows", TXN_SCHEMA)
+    """Committed output of the dedup stream (the file sink's log lists its files)."""
+    return spark.read.schema(TXN_SCHEMA).parquet(f"{out_dir}/rows")
 
 
 # Staged transactions -> lenient star schema ----------------------------------------
