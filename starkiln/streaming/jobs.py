@@ -335,10 +335,12 @@ def start_star_load(
         )
         backfill = facts.lenient_fact_rows(history, new_customers, products, dates)
 
-        stored_facts = ledger.before("fact_sales", batch_id, FACT_SCHEMA)
-        start = max_key(stored_facts, "sales_key") + 1
+        # One row per batch: the largest sales key given so far, not a scan of all facts.
+        start = max_key(ledger.before("max_sales_key", batch_id, MAX_KEY_SCHEMA), "sales_key") + 1
         appended = facts.with_sales_key(rows.unionByName(backfill), facts.LENIENT_FACT_COLUMNS, start=start)
         ledger.write("fact_sales", batch_id, appended)
+        written = ledger.only("fact_sales", batch_id, FACT_SCHEMA)
+        ledger.write("max_sales_key", batch_id, written.agg(F.max("sales_key").alias("sales_key")))
         matchable = staging.filter(F.col("customer_id").isNotNull() & F.col("product_category").isNotNull())
         ledger.write("staging", batch_id, matchable.withColumn("bucket", _history_bucket()), partition_by=["bucket"])
         staging.unpersist()
@@ -347,6 +349,7 @@ def start_star_load(
     return _run(stream, process, f"{out_dir}/_checkpoint", "star_load", available_now)
 
 
+MAX_KEY_SCHEMA = struct("sales_key bigint")
 HISTORY_BUCKETS = 64
 HISTORY_SCHEMA = StructType(list(STAGING_SCHEMA.fields) + [StructField("bucket", IntegerType())])
 
