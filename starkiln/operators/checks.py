@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.lookup import lookup_join
+from starkiln.operators.lookup import lookup_join, split_hot_keys_join
 from starkiln.schema import FACT_KEYS
 
 MONEY = "decimal(38,2)"
@@ -80,16 +80,30 @@ def primary_key_violations(tables: dict[str, tuple[DataFrame, str]]) -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
+def orphan_values(fact: DataFrame, key_name: str, dim: DataFrame, dim_key: str) -> DataFrame:
+    """Distinct non-NULL fact key values with no row in the dimension.
+
+    Works on distinct values (combined map-side), so a key held by millions
+    of fact rows is shuffled once, not once per row.
+    """
+    used = fact.select(key_name).filter(F.col(key_name).isNotNull()).distinct()
+    known = dim.select(F.col(dim_key).alias(key_name)).distinct()
+    # Materialised once: at most one row per distinct key value, and read
+    # twice (size check, then join).
+    return used.join(known, key_name, "left_anti").checkpoint(eager=True)
+
+
 def foreign_key_orphans(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """(sales_key, key_name, key_value) for each non-NULL fact key missing from its dimension.
 
-    Each dimension's distinct keys are the lookup side of a left-anti join.
+    Orphan values are found among distinct keys first; fact rows are then
+    picked by a semi-join against that (size-checked) set.
     """
     parts = []
     for key_name, (dim, dim_key) in dims.items():
-        keys = dim.select(F.col(dim_key).alias(key_name)).distinct()
-        orphans = lookup_join(fact.select("sales_key", key_name).filter(F.col(key_name).isNotNull()), keys, key_name, "left_anti")
-        parts.append(orphans.select("sales_key", F.lit(key_name).alias("key_name"), F.col(key_name).alias("key_value")))
+        missing = orphan_values(fact, key_name, dim, dim_key)
+        rows = lookup_join(fact.select("sales_key", key_name), missing, key_name, "left_semi")
+        parts.append(rows.select("sales_key", F.lit(key_name).alias("key_name"), F.col(key_name).alias("key_value")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -97,10 +111,10 @@ def unresolved_fact_revenue(fact: DataFrame, dims: dict[str, tuple[DataFrame, st
     """Two rows: fact rows with a NULL key, and rows whose keys point at nothing."""
     flagged = fact.select("total_amount", *FACT_KEYS)
     for key_name, (dim, dim_key) in dims.items():
-        keys = dim.select(F.col(dim_key).alias(key_name), F.lit(True).alias(f"_has_{key_name}")).distinct()
-        flagged = lookup_join(flagged, keys, key_name, "left")
+        missing = orphan_values(fact, key_name, dim, dim_key).withColumn(f"_orphan_{key_name}", F.lit(True))
+        flagged = lookup_join(flagged, missing, key_name, "left")
     orphan = ~any_key_null() & reduce(
-        lambda a, b: a | b, [F.col(f"_has_{k}").isNull() for k in dims]
+        lambda a, b: a | b, [F.col(f"_orphan_{k}").isNotNull() for k in dims]
     )
     totals = flagged.agg(
         F.count_if(any_key_null()).cast("bigint").alias("null_rows"),
@@ -121,7 +135,7 @@ def star_join(fact: DataFrame, dates: DataFrame, customers: DataFrame, products:
     joined = fact.select("date_key", "customer_key", "product_key", "total_amount").filter(~any_key_null())
     joined = lookup_join(joined, dates.select("date_key", "full_date"), "date_key")
     joined = lookup_join(joined, products.select("product_key", "product_category"), "product_key")
-    joined = lookup_join(joined, customers.select("customer_key", "customer_id"), "customer_key")
+    joined = split_hot_keys_join(joined, customers.select("customer_key", "customer_id"), "customer_key")
     return joined.select("full_date", "customer_id", "product_category", "total_amount")
 
 
