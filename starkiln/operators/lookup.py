@@ -47,22 +47,29 @@ def hot_keys(big: DataFrame, key: str, share: float) -> DataFrame:
 
 
 def split_hot_keys_join(
-    big: DataFrame, lookup: DataFrame, key: str, hot_share: float = 0.01, max_rows: int | None = None
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot_share: float = 0.01,
+    max_rows: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join on `key` that stays balanced when a few keys dominate `big`.
+    """Inner or left join on `key` that stays balanced when a few keys dominate `big`.
 
     A small lookup is simply broadcast. Otherwise keys holding at least
     `hot_share` of the big side are found first; their rows join a broadcast
     of just their lookup rows (checked for size), and every other key takes
     the ordinary shuffle join. The two parts are disjoint by key, so their
-    union is exactly the inner join.
+    union is exactly the join.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
     limit = max_broadcast_rows(lookup) if max_rows is None else max_rows
     if lookup.limit(limit + 1).count() <= limit:
-        return big.join(F.broadcast(lookup), key)
+        return big.join(F.broadcast(lookup), key, how)
     hot = F.broadcast(hot_keys(big, key, hot_share).checkpoint(eager=True))
     hot_part = big.join(hot, key, "left_semi").join(
-        broadcast_if_small(lookup.join(hot, key, "left_semi"), limit), key
+        broadcast_if_small(lookup.join(hot, key, "left_semi"), limit), key, how
     )
-    cold_part = big.join(hot, key, "left_anti").join(lookup.join(hot, key, "left_anti"), key)
+    cold_part = big.join(hot, key, "left_anti").join(lookup.join(hot, key, "left_anti"), key, how)
     return hot_part.unionByName(cold_part)

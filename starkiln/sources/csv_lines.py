@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.text import BOM, blank_to_null, strip_bom, strip_line_end
-from starkiln.operators.lookup import lookup_join
+from starkiln.operators.lookup import split_hot_keys_join
 from starkiln.schema import CSV_HEADER_TO_COLUMN, STAGING_COLUMNS
 
 # One raw field after a separating comma: a quoted field (its closing quote
@@ -122,7 +122,9 @@ def scan_header(lines: DataFrame) -> DataFrame:
     raw = raw.select("file_name", "line_no", values.alias("_fields"), quote_ok.alias("_quote_ok"))
 
     headers = file_headers(lines).drop("header", "has_bom")
-    bound = lookup_join(raw, headers, on="file_name", how="left")
+    # One header row per file; a very large file is kept out of the shuffle
+    # when the header table is too large to broadcast.
+    bound = split_hot_keys_join(raw, headers, "file_name", how="left")
 
     def field(column: str) -> Column:
         pos = F.col(f"pos_{column}")

@@ -168,3 +168,20 @@ def test_formatted_parts_equal_extracted_parts(spark):
     a = spark_rows(df.select(*date_parts(F.col("d"))))
     b = spark_rows(df.select(*formatted_date_parts(F.col("d"))))
     assert a == b
+
+
+def test_split_left_join_and_star_join_match_broadcast(spark, sf001):
+    from starkiln.plans import checks as check_jobs
+    from starkiln.sources.csv_lines import scan_header
+
+    lines = spark.read.parquet(os.path.join(sf001, "pos_lines.parquet"))
+    expected_header = row_multiset(spark_rows(scan_header(lines)))
+    expected_star = row_multiset(spark_rows(check_jobs.star_join(spark, sf001)))
+    spark.conf.set("starkiln.broadcast.maxRows", "5")
+    try:
+        split_header = row_multiset(spark_rows(scan_header(lines)))
+        split_star = row_multiset(spark_rows(check_jobs.star_join(spark, sf001)))
+    finally:
+        spark.conf.unset("starkiln.broadcast.maxRows")
+    assert split_header == expected_header
+    assert split_star == expected_star
