@@ -1,9 +1,10 @@
 """Scanners that split delivered CSV lines into fields on Spark.
 
 Delivered files arrive as one row per physical line (file_name, line_no,
-arrived_at, line). Splitting is done with JVM-side regular expressions and
-higher-order functions, so no line passes through Python and a large file is
-spread over many tasks like any other rows.
+arrived_at, line). Splitting is done JVM-side (a plain comma split
+for lines without quotes, regular expressions and higher-order functions for
+the rest), so no line passes through Python and a large file is spread over
+many tasks like any other rows.
 
 Field rules: fields split at commas outside double quotes; a quoted field
 loses its quotes and a doubled quote inside it stands for one quote; an
@@ -52,6 +53,23 @@ def split_fields(raw: Column, drop_leading_blanks: bool) -> tuple[Column, Column
     return values, quote_ok
 
 
+def _plain_value(field: Column, drop_leading_blanks: bool) -> Column:
+    return blank_to_null(F.ltrim(field) if drop_leading_blanks else field)
+
+
+def split_line(text: Column, drop_leading_blanks: bool) -> tuple[Column, Column]:
+    """(field values, quote_ok) of a line.
+
+    Most lines hold no double quote; they are split with a plain comma split,
+    several times faster than the quote-aware expression, which only lines
+    containing a quote go through. Both give the same fields.
+    """
+    quoted_values, quoted_ok = split_fields(raw_fields(text), drop_leading_blanks)
+    plain = F.transform(F.split(text, ",", -1), lambda f: _plain_value(f, drop_leading_blanks))
+    has_quote = text.contains('"')
+    return F.when(has_quote, quoted_values).otherwise(plain), F.when(has_quote, quoted_ok).otherwise(F.lit(True))
+
+
 def clean_line(lines: DataFrame) -> Column:
     """The line without its trailing CR, and without the BOM on a file's first line."""
     stripped = strip_line_end(F.col("line"))
@@ -64,11 +82,8 @@ def scan_positional(lines: DataFrame) -> DataFrame:
     Columns: file_name, line_no, raw_line, f1..f9, field_count, quote_ok.
     Leading blanks of each field are dropped; later fields are ignored.
     """
-    raw = (
-        lines.select("file_name", "line_no", clean_line(lines).alias("raw_line"))
-        .withColumn("_raw", raw_fields(F.col("raw_line")))
-    )
-    values, quote_ok = split_fields(F.col("_raw"), drop_leading_blanks=True)
+    raw = lines.select("file_name", "line_no", clean_line(lines).alias("raw_line"))
+    values, quote_ok = split_line(F.col("raw_line"), drop_leading_blanks=True)
     raw = raw.withColumn("_fields", values).withColumn("quote_ok", quote_ok)
     return raw.select(
         "file_name",
@@ -91,7 +106,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.col("line").startswith(BOM).alias("has_bom"),
         clean_line(lines).alias("header"),
     )
-    values, _ = split_fields(raw_fields(F.col("header")), drop_leading_blanks=False)
+    values, _ = split_line(F.col("header"), drop_leading_blanks=False)
     first = first.withColumn("_names", values)
     return first.select(
         "file_name",
@@ -117,9 +132,8 @@ def scan_header(lines: DataFrame) -> DataFrame:
     records = lines.select("file_name", "line_no", clean_line(lines).alias("_text")).filter(
         (F.col("line_no") > 1) & (F.col("_text") != "")
     )
-    raw = records.withColumn("_raw", raw_fields(F.col("_text")))
-    values, quote_ok = split_fields(F.col("_raw"), drop_leading_blanks=False)
-    raw = raw.select("file_name", "line_no", values.alias("_fields"), quote_ok.alias("_quote_ok"))
+    values, quote_ok = split_line(F.col("_text"), drop_leading_blanks=False)
+    raw = records.select("file_name", "line_no", values.alias("_fields"), quote_ok.alias("_quote_ok"))
 
     headers = file_headers(lines).drop("header", "has_bom")
     # One header row per file; a very large file is kept out of the shuffle
