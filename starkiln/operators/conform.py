@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.dates import parse_ymd
-from starkiln.functions.numbers import is_integer_text, is_number_text, parse_integer, parse_money
+from starkiln.functions.numbers import parse_integer, parse_money
 from starkiln.functions.text import exceeds_bytes
 from starkiln.operators.fences import computed_once
 from starkiln.schema import (
@@ -36,17 +36,6 @@ def _first_failure(rules: list[tuple[Column, str]]) -> Column:
     return chain
 
 
-def _money_rules(column: str, precision: int) -> list[tuple[Column, str]]:
-    text = F.col(column)
-    return [
-        (text.isNotNull() & ~is_number_text(text), f"{column}: not a number"),
-        (
-            text.isNotNull() & parse_money(text, precision, MONEY_SCALE).isNull(),
-            f"{column}: exceeds decimal({precision},{MONEY_SCALE})",
-        ),
-    ]
-
-
 def _width_rules(text_bytes: dict) -> list[tuple[Column, str]]:
     return [
         (exceeds_bytes(F.col(column), limit), f"{column}: longer than {limit} bytes")
@@ -54,18 +43,33 @@ def _width_rules(text_bytes: dict) -> list[tuple[Column, str]]:
     ]
 
 
-def _typed_columns(profile, date_text: bool) -> list[Column]:
+def _parsed(df: DataFrame, profile, parse_date: bool) -> DataFrame:
+    """Add `_v_<column>`, each numeric (and optionally date) field parsed once.
+
+    The rules below test these columns and the output reuses them; Catalyst
+    keeps a non-trivial expression that is referenced twice in its own
+    projection, so every field's pattern check and cast runs once per record.
+    """
+    parsed = [parse_integer(F.col(c)).alias(f"_v_{c}") for c in INTEGER_COLUMNS]
+    parsed += [
+        parse_money(F.col(c), profile.money_precision(c), MONEY_SCALE).alias(f"_v_{c}") for c in MONEY_COLUMNS
+    ]
+    if parse_date:
+        parsed.append(parse_ymd(F.col("transaction_date")).alias("_v_transaction_date"))
+    return df.select("*", *parsed)
+
+
+def _unparsable(column: str, what: str) -> tuple[Column, str]:
+    return (F.col(column).isNotNull() & F.col(f"_v_{column}").isNull(), f"{column}: {what}")
+
+
+def _typed(date_parsed: bool) -> list[Column]:
     out = []
     for column in STAGING_COLUMNS:
-        text = F.col(column)
-        if column in INTEGER_COLUMNS:
-            out.append(parse_integer(text).alias(column))
-        elif column in MONEY_COLUMNS:
-            out.append(parse_money(text, profile.money_precision(column), MONEY_SCALE).alias(column))
-        elif column == "transaction_date" and not date_text:
-            out.append(parse_ymd(text).alias(column))
+        if column in INTEGER_COLUMNS or column in MONEY_COLUMNS or (column == "transaction_date" and date_parsed):
+            out.append(F.col(f"_v_{column}").alias(column))
         else:
-            out.append(text.alias(column))
+            out.append(F.col(column))
     return out
 
 
@@ -83,24 +87,22 @@ def classify_lenient(positional: DataFrame) -> DataFrame:
         "quote_ok",
         *[F.col(f"f{i}").alias(column) for i, column in enumerate(STAGING_COLUMNS, start=1)],
     )
+    parsed = _parsed(named, LENIENT, parse_date=False)
     all_empty = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in STAGING_COLUMNS])
     rules = [(~F.col("quote_ok"), "unclosed quote")]
+    rules += [_unparsable(c, "not an integer in range") for c in INTEGER_COLUMNS]
     rules += [
-        (F.col(c).isNotNull() & ~is_integer_text(F.col(c)), f"{c}: not an integer") for c in INTEGER_COLUMNS
-    ]
-    rules += [
-        (F.col(c).isNotNull() & parse_integer(F.col(c)).isNull(), f"{c}: out of range") for c in INTEGER_COLUMNS
+        _unparsable(c, f"not a number within decimal({LENIENT.money_precision(c)},{MONEY_SCALE})")
+        for c in MONEY_COLUMNS
     ]
-    for column in MONEY_COLUMNS:
-        rules += _money_rules(column, LENIENT.money_precision(column))
     rules += _width_rules(LENIENT.text_bytes)
     reason = F.when(all_empty, F.lit(None).cast("string")).otherwise(_first_failure(rules))
     status = F.when(all_empty, F.lit(DISCARDED)).when(reason.isNotNull(), F.lit(REJECTED)).otherwise(F.lit(LOADED))
-    typed = named.select(
+    typed = parsed.select(
         "file_name",
         "line_no",
         "raw_line",
-        *_typed_columns(LENIENT, date_text=True),
+        *_typed(date_parsed=False),
         reason.alias("reject_reason"),
         status.alias("status"),
     )
@@ -130,21 +132,18 @@ def classify_strict(header_bound: DataFrame) -> DataFrame:
     Input: the output of `scan_header`. Output: file_name, line_no, the nine
     strict staging columns (all NULL when bad) and reject_reason.
     """
-    date_text = F.col("transaction_date")
+    parsed = _parsed(header_bound, STRICT, parse_date=True)
     rules: list[tuple[Column, str]] = [(~F.col("complete"), "incomplete record or unclosed quote")]
-    rules.append((parse_ymd(date_text).isNull(), "transaction_date: not a valid year-month-day date"))
-    for column in INTEGER_COLUMNS:
-        rules.append((F.col(column).isNull(), f"{column}: missing"))
-        rules.append((~is_integer_text(F.col(column)), f"{column}: not an integer"))
-        rules.append((parse_integer(F.col(column)).isNull(), f"{column}: out of range"))
-    for column in MONEY_COLUMNS:
-        rules.append((F.col(column).isNull(), f"{column}: missing"))
-        rules += _money_rules(column, STRICT.money_precision(column))
+    rules.append((F.col("_v_transaction_date").isNull(), "transaction_date: not a valid year-month-day date"))
+    rules += [(F.col(c).isNull(), f"{c}: missing") for c in INTEGER_COLUMNS + MONEY_COLUMNS]
+    rules += [_unparsable(c, "not an integer in range") for c in INTEGER_COLUMNS]
+    rules += [
+        _unparsable(c, f"not a number within decimal({STRICT.money_precision(c)},{MONEY_SCALE})")
+        for c in MONEY_COLUMNS
+    ]
     rules += _width_rules(STRICT.text_bytes)
     reason = _first_failure(rules)
-    typed = header_bound.select(
-        "file_name", "line_no", *_typed_columns(STRICT, date_text=False), reason.alias("reject_reason")
-    )
+    typed = parsed.select("file_name", "line_no", *_typed(date_parsed=True), reason.alias("reject_reason"))
     return computed_once(
         typed.select(
             "file_name",
