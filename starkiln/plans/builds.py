@@ -20,7 +20,7 @@ from starkiln.operators import checks, dimensions, facts
 from starkiln.operators.keys import with_dense_key
 from starkiln.plans.common import count_rows, reader, warehouse
 from starkiln.plans.loads import delivered_lines, write_lenient_load, write_strict_load
-from starkiln.schema import STAGING_COLUMNS
+from starkiln.schema import STAGING_COLUMNS, table_schema
 from starkiln.sources.warehouse import Warehouse
 
 STORED = {"dim_customer": "wh_customer", "dim_product": "wh_product", "dim_date": "wh_date", "fact_sales": "wh_fact"}
@@ -84,28 +84,28 @@ def staging_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Star builds --------------------------------------------------------------------
 
 
-def _write_or_keep(wh: Warehouse, version: str | None, name: str, df: DataFrame) -> DataFrame:
-    """Write a table into the version when one is given, else keep it lazy."""
-    return wh.write(version, name, df) if version else df
+def _write_or_keep(wh: Warehouse, version: str | None, name: str, df: DataFrame, profile: str) -> DataFrame:
+    """Write a table, typed as its profile declares, when a version is given; else keep it lazy."""
+    return wh.write(version, name, df, schema=table_schema(profile, name)) if version else df
 
 
 def strict_star(wh: Warehouse, version: str | None, staging: DataFrame) -> dict[str, DataFrame]:
     """Build (and, with a version, write) the strict dimensions and fact."""
     out = {
-        "dim_customer": _write_or_keep(wh, version, "dim_customer", dimensions.dim_customer(staging)),
-        "dim_product": _write_or_keep(wh, version, "dim_product", dimensions.dim_product(staging)),
-        "dim_date": _write_or_keep(wh, version, "dim_date", dimensions.dim_date_strict(staging)),
+        "dim_customer": _write_or_keep(wh, version, "dim_customer", dimensions.dim_customer(staging), "strict"),
+        "dim_product": _write_or_keep(wh, version, "dim_product", dimensions.dim_product(staging), "strict"),
+        "dim_date": _write_or_keep(wh, version, "dim_date", dimensions.dim_date_strict(staging), "strict"),
     }
     fact = facts.fact_sales_strict(staging, out["dim_customer"], out["dim_product"], out["dim_date"])
-    out["fact_sales"] = _write_or_keep(wh, version, "fact_sales", fact)
+    out["fact_sales"] = _write_or_keep(wh, version, "fact_sales", fact, "strict")
     return out
 
 
 def lenient_dimensions(wh: Warehouse, version: str | None, staging: DataFrame) -> dict[str, DataFrame]:
     return {
-        "dim_customer": _write_or_keep(wh, version, "dim_customer", dimensions.dim_customer(staging)),
-        "dim_product": _write_or_keep(wh, version, "dim_product", dimensions.dim_product(staging)),
-        "dim_date": _write_or_keep(wh, version, "dim_date", dimensions.dim_date_lenient(staging)),
+        "dim_customer": _write_or_keep(wh, version, "dim_customer", dimensions.dim_customer(staging), "lenient"),
+        "dim_product": _write_or_keep(wh, version, "dim_product", dimensions.dim_product(staging), "lenient"),
+        "dim_date": _write_or_keep(wh, version, "dim_date", dimensions.dim_date_lenient(staging), "lenient"),
     }
 
 
@@ -113,7 +113,7 @@ def lenient_star(wh: Warehouse, version: str | None, staging: DataFrame) -> dict
     """Build (and, with a version, write) the lenient dimensions and fact."""
     out = lenient_dimensions(wh, version, staging)
     fact = facts.fact_sales_lenient(staging, out["dim_customer"], out["dim_product"], out["dim_date"])
-    out["fact_sales"] = _write_or_keep(wh, version, "fact_sales", fact)
+    out["fact_sales"] = _write_or_keep(wh, version, "fact_sales", fact, "lenient")
     return out
 
 
@@ -153,7 +153,7 @@ def lenient_fact_build(spark: SparkSession, tables_dir: str, warehouse_dir: str
     fact = facts.with_sales_key(rows, facts.LENIENT_FACT_COLUMNS).select("sales_key", *facts.LENIENT_FACT_COLUMNS)
     wh = warehouse(spark, warehouse_dir)
     version = wh.new_version()
-    written = wh.write(version, "fact_sales", fact)
+    written = wh.write(version, "fact_sales", fact, schema=table_schema("lenient", "fact_sales"))
     wh.publish(version)
     return written
 

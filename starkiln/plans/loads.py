@@ -14,7 +14,7 @@ from starkiln.functions.dates import parse_ymd
 from starkiln.operators import conform, files
 from starkiln.operators.fences import spread
 from starkiln.plans.common import BadRecordsError, reader, remove_own_folder, warehouse
-from starkiln.schema import STAGING_COLUMNS
+from starkiln.schema import STAGING_COLUMNS, table_schema
 from starkiln.sources.csv_lines import scan_header, scan_positional
 from starkiln.sources.warehouse import Warehouse
 
@@ -182,7 +182,10 @@ def write_strict_load(wh: Warehouse, version: str, lines: DataFrame) -> DataFram
     obs = Observation("strict_load")
     observed = classified.observe(obs, F.count_if(F.col("reject_reason").isNotNull()).alias("bad"))
     staging = wh.write(
-        version, "staging", observed.filter(F.col("reject_reason").isNull()).select(*STAGING_COLUMNS)
+        version,
+        "staging",
+        observed.filter(F.col("reject_reason").isNull()),
+        schema=table_schema("strict", "staging"),
     )
     bad = obs.get["bad"]
     if bad:

@@ -110,3 +110,40 @@ def struct(ddl: str):
         dtype = T.DecimalType(int(match.group(1)), int(match.group(2))) if match else simple[kind]
         fields.append(T.StructField(name, dtype, True))
     return T.StructType(fields)
+
+
+# Declared table schemas of the two profiles, in column order. Writes select
+# columns by these names and cast to these types, so a stored table always has
+# its declared layout whatever order or types a query produced.
+_CUSTOMER = "customer_key bigint, customer_id string, gender string, age bigint"
+_STAGED_TAIL = (
+    "customer_id string, gender string, age bigint, product_category string, "
+    "quantity bigint, price_per_unit decimal(10,2)"
+)
+TABLES = {
+    "strict": {
+        "staging": f"transaction_id string, transaction_date date, {_STAGED_TAIL}, total_amount decimal(10,2)",
+        "dim_customer": _CUSTOMER,
+        "dim_product": "product_key bigint, product_category string",
+        "dim_date": "date_key bigint, full_date date, year int, month int, day int",
+        "fact_sales": (
+            "sales_key bigint, date_key bigint, customer_key bigint, product_key bigint, quantity bigint, "
+            "price_per_unit decimal(10,2), total_amount decimal(10,2)"
+        ),
+    },
+    "lenient": {
+        "staging": f"transaction_id string, transaction_date string, {_STAGED_TAIL}, total_amount decimal(12,2)",
+        "dim_customer": _CUSTOMER,
+        "dim_product": "product_key bigint, product_category string",
+        "dim_date": "date_key bigint, full_date date, year int, month int, day int, weekday string",
+        "fact_sales": (
+            "sales_key bigint, transaction_id string, customer_key bigint, product_key bigint, date_key bigint, "
+            "quantity bigint, price_per_unit decimal(10,2), total_amount decimal(12,2)"
+        ),
+    },
+}
+
+
+def table_schema(profile: str, table: str):
+    """The declared StructType of a profile's table."""
+    return struct(TABLES[profile][table])

@@ -20,6 +20,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Warehouse:
@@ -53,8 +54,21 @@ class Warehouse:
 
     # Tables -------------------------------------------------------------------
 
-    def write(self, version: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write one table of a version and return it read back from storage."""
+    def write(
+        self,
+        version: str,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        schema: StructType | None = None,
+    ) -> DataFrame:
+        """Write one table of a version and return it read back from storage.
+
+        With a declared `schema`, columns are taken by name, in its order and
+        cast to its types (an insert by column name into a typed table).
+        """
+        if schema is not None:
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
