@@ -48,3 +48,8 @@ def formatted_date_parts(day: Column) -> list[Column]:
         F.date_format(day, "MM").cast("int").alias("month"),
         F.date_format(day, "dd").cast("int").alias("day"),
     ]
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starkiln.functions.dates import utc_day
 from starkiln.operators.lookup import lookup_join
 
 MONEY = "decimal(38,2)"
@@ -244,7 +245,7 @@ def category_spelling_variants(staging: DataFrame) -> DataFrame:
 
 def late_arrivals_by_load_day(staging: DataFrame, threshold_days: int = 7) -> DataFrame:
     """Per UTC load day: rows, rows loaded more than threshold days after the sale."""
-    load_day = F.to_date(F.col("loaded_at"))
+    load_day = utc_day(F.col("loaded_at"))
     lag = F.datediff(load_day, F.col("transaction_date"))
     late = lag > threshold_days
     return staging.groupBy(load_day.alias("load_day")).agg(

@@ -33,3 +33,13 @@ def test_delivery_inventories_match_reference_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     result = getattr(loads, name)(spark, tables_dir)
     assert_same_rows(result, duck(tables_dir), loads.REFERENCE_SQL[name])
+
+
+def test_load_days_are_utc_in_any_session_time_zone(spark):
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        result = reports.late_arrivals_by_load_day(spark, tables_dir)
+        assert_same_rows(result, duck(tables_dir), reports.REFERENCE_SQL["late_arrivals_by_load_day"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
