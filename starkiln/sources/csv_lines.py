@@ -135,9 +135,11 @@ def scan_header(lines: DataFrame) -> DataFrame:
     values, quote_ok = split_line(F.col("_text"), drop_leading_blanks=False)
     raw = records.select("file_name", "line_no", values.alias("_fields"), quote_ok.alias("_quote_ok"))
 
-    headers = file_headers(lines).drop("header", "has_bom")
-    # One header row per file; a very large file is kept out of the shuffle
-    # when the header table is too large to broadcast.
+    # One header row per file, materialised once: the size check and the join
+    # both read it, and computing it means reading every line.
+    headers = file_headers(lines).drop("header", "has_bom").checkpoint(eager=True)
+    # A very large file is kept out of the shuffle when the header table is
+    # too large to broadcast.
     bound = split_hot_keys_join(raw, headers, "file_name", how="left")
 
     def field(column: str) -> Column:
