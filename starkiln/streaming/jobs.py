@@ -254,13 +254,19 @@ def start_transaction_dedup(
 
     def first_arrival(key, frames, state):
         # Defined here so it travels to executors by value with its two lists.
+        # The id's rows arrive in Arrow-sized chunks; a running minimum keeps
+        # memory at one chunk however many copies the id has.
         import pandas as pd
 
         if state.exists:
             return
-        rows = pd.concat(list(frames), ignore_index=True)
-        state.update((True,))
-        yield rows.sort_values(order, na_position="first", kind="mergesort").head(1)[columns]
+        best = None
+        for frame in frames:
+            candidates = frame if best is None else pd.concat([best, frame], ignore_index=True)
+            best = candidates.sort_values(order, na_position="first", kind="mergesort").head(1)
+        if best is not None:
+            state.update((True,))
+            yield best[columns]
 
     stream = landed_stream(spark, landing_dir, TXN_SCHEMA, files_per_batch)
     firsts = (
