@@ -266,3 +266,112 @@ SELECT file_name, original, arrived_at FROM ranked WHERE file_name <> original
 """
 
 REFERENCE_SQL = {"file_layouts": FILE_LAYOUTS_SQL, "resent_files": RESENT_FILES_SQL}
+
+
+# The lenient record rules as plain SQL over `pos_lines` (runs unchanged on
+# DuckDB): the quote-aware field split, the discard and reject rules, and the
+# typed values of loaded records. The queries below select from it.
+LENIENT_LINES_SQL = r"""
+WITH cleaned AS (
+  SELECT file_name, line_no,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '')
+              ELSE regexp_replace(line, '\r$', '') END AS raw_line
+  FROM pos_lines),
+split AS (
+  SELECT file_name, line_no, raw_line,
+         regexp_extract_all(',' || raw_line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS raw
+  FROM cleaned),
+field_values AS (
+  SELECT file_name, line_no, raw_line,
+         list_transform(raw, lambda f: nullif(ltrim(CASE WHEN starts_with(f, '"')
+              THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"')
+                   || regexp_extract(f, '^"(?:[^"]|"")*"(.*)$', 1)
+              ELSE f END, ' '), '')) AS v,
+         list_bool_and(list_transform(raw, lambda f: NOT starts_with(f, '"')
+              OR regexp_matches(f, '^"(?:[^"]|"")*"'))) AS quote_ok
+  FROM split),
+named AS (
+  SELECT file_name, line_no, raw_line, v, quote_ok,
+         v[1] AS transaction_id, v[2] AS transaction_date, v[3] AS customer_id, v[4] AS gender,
+         v[5] AS age, v[6] AS product_category, v[7] AS quantity, v[8] AS price_per_unit, v[9] AS total_amount
+  FROM field_values),
+parsed AS (
+  SELECT *,
+         CASE WHEN regexp_matches(age, '^[+-]?[0-9]+$') THEN TRY_CAST(age AS BIGINT) END AS v_age,
+         CASE WHEN regexp_matches(quantity, '^[+-]?[0-9]+$') THEN TRY_CAST(quantity AS BIGINT) END AS v_quantity,
+         CASE WHEN regexp_matches(price_per_unit, '^[+-]?[0-9]+(\.[0-9]+)?$')
+              THEN TRY_CAST(price_per_unit AS DECIMAL(10,2)) END AS v_price,
+         CASE WHEN regexp_matches(total_amount, '^[+-]?[0-9]+(\.[0-9]+)?$')
+              THEN TRY_CAST(total_amount AS DECIMAL(12,2)) END AS v_total
+  FROM named),
+lenient_lines AS (
+  SELECT *,
+         CASE WHEN transaction_id IS NULL AND transaction_date IS NULL AND customer_id IS NULL AND gender IS NULL
+                   AND age IS NULL AND product_category IS NULL AND quantity IS NULL
+                   AND price_per_unit IS NULL AND total_amount IS NULL THEN 'discarded'
+              WHEN NOT quote_ok
+                   OR coalesce(age IS NOT NULL AND v_age IS NULL, false)
+                   OR coalesce(quantity IS NOT NULL AND v_quantity IS NULL, false)
+                   OR coalesce(price_per_unit IS NOT NULL AND v_price IS NULL, false)
+                   OR coalesce(total_amount IS NOT NULL AND v_total IS NULL, false)
+                   OR coalesce(strlen(transaction_id) > 50, false) OR coalesce(strlen(transaction_date) > 50, false)
+                   OR coalesce(strlen(customer_id) > 50, false) OR coalesce(strlen(gender) > 10, false)
+                   OR coalesce(strlen(product_category) > 100, false) THEN 'rejected'
+              ELSE 'loaded' END AS status
+  FROM parsed)
+"""
+
+CSV_SCAN_POSITIONAL_SQL = LENIENT_LINES_SQL + """
+SELECT file_name, line_no, raw_line, transaction_id AS f1, transaction_date AS f2, customer_id AS f3, gender AS f4,
+       age AS f5, product_category AS f6, quantity AS f7, price_per_unit AS f8, total_amount AS f9,
+       CAST(len(v) AS INTEGER) AS field_count, quote_ok
+FROM lenient_lines
+"""
+
+LOAD_SUMMARY_SQL = LENIENT_LINES_SQL + """
+SELECT s.status, count(l.status) AS row_count
+FROM (VALUES ('loaded'), ('rejected'), ('discarded')) AS s(status)
+LEFT JOIN lenient_lines l ON l.status = s.status
+GROUP BY s.status
+"""
+
+LENIENT_STAGING_LOAD_SQL = LENIENT_LINES_SQL + """
+SELECT transaction_id, transaction_date, customer_id, gender, v_age AS age, product_category,
+       v_quantity AS quantity, v_price AS price_per_unit, v_total AS total_amount
+FROM lenient_lines WHERE status = 'loaded'
+"""
+
+DATE_TEXT_VARIANTS_SQL = LENIENT_LINES_SQL + r""",
+dated AS (
+  SELECT transaction_date AS text,
+         CAST(TRY_STRPTIME(transaction_date, '%Y-%m-%d') AS DATE) AS full_date
+  FROM lenient_lines
+  WHERE status = 'loaded' AND regexp_matches(transaction_date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$'))
+SELECT full_date, count(DISTINCT text) AS spellings, count(*) AS row_count
+FROM dated WHERE full_date IS NOT NULL
+GROUP BY full_date HAVING count(DISTINCT text) >= 2
+"""
+
+DEDUP_STAGING_LOAD_SQL = LENIENT_LINES_SQL + """,
+files AS (
+  SELECT file_name, min(arrived_at) AS arrived_at, count(*) AS n,
+         string_agg(CAST(line_no AS VARCHAR) || ':' || line, chr(10) ORDER BY line_no) AS body
+  FROM pos_lines GROUP BY file_name),
+ranked AS (
+  SELECT file_name, first_value(file_name) OVER (PARTITION BY n, body ORDER BY arrived_at, file_name) AS original
+  FROM files)
+SELECT file_name, line_no, transaction_id, transaction_date, customer_id, gender, v_age AS age, product_category,
+       v_quantity AS quantity, v_price AS price_per_unit, v_total AS total_amount
+FROM lenient_lines
+WHERE status = 'loaded' AND file_name IN (SELECT file_name FROM ranked WHERE file_name = original)
+"""
+
+REFERENCE_SQL.update(
+    {
+        "csv_scan_positional": CSV_SCAN_POSITIONAL_SQL,
+        "load_summary": LOAD_SUMMARY_SQL,
+        "lenient_staging_load": LENIENT_STAGING_LOAD_SQL,
+        "date_text_variants": DATE_TEXT_VARIANTS_SQL,
+        "dedup_staging_load": DEDUP_STAGING_LOAD_SQL,
+    }
+)
