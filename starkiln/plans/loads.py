@@ -375,3 +375,85 @@ REFERENCE_SQL.update(
         "dedup_staging_load": DEDUP_STAGING_LOAD_SQL,
     }
 )
+
+
+# Header binding and the strict record rules as plain SQL over `pos_lines`
+# (runs unchanged on DuckDB). Fields keep their leading blanks here.
+HEADER_BOUND_SQL = r"""
+WITH cleaned AS (
+  SELECT file_name, line_no,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '')
+              ELSE regexp_replace(line, '\r$', '') END AS text
+  FROM pos_lines),
+split AS (
+  SELECT file_name, line_no, text,
+         regexp_extract_all(',' || text, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS raw
+  FROM cleaned),
+field_values AS (
+  SELECT file_name, line_no, text,
+         list_transform(raw, lambda f: nullif(CASE WHEN starts_with(f, '"')
+              THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"')
+                   || regexp_extract(f, '^"(?:[^"]|"")*"(.*)$', 1)
+              ELSE f END, '')) AS v,
+         list_bool_and(list_transform(raw, lambda f: NOT starts_with(f, '"')
+              OR regexp_matches(f, '^"(?:[^"]|"")*"'))) AS quote_ok
+  FROM split),
+headers AS (
+  SELECT file_name, v AS names FROM field_values WHERE line_no = 1),
+bound AS (
+  SELECT r.file_name, r.line_no, r.v, h.names,
+         coalesce(r.quote_ok AND len(r.v) >= len(h.names), false) AS complete,
+         coalesce(list_position(h.names, 'Transaction ID'), 0) AS p1,
+         coalesce(list_position(h.names, 'Date'), 0) AS p2,
+         coalesce(list_position(h.names, 'Customer ID'), 0) AS p3,
+         coalesce(list_position(h.names, 'Gender'), 0) AS p4,
+         coalesce(list_position(h.names, 'Age'), 0) AS p5,
+         coalesce(list_position(h.names, 'Product Category'), 0) AS p6,
+         coalesce(list_position(h.names, 'Quantity'), 0) AS p7,
+         coalesce(list_position(h.names, 'Price per Unit'), 0) AS p8,
+         coalesce(list_position(h.names, 'Total Amount'), 0) AS p9
+  FROM field_values r LEFT JOIN headers h USING (file_name)
+  WHERE r.line_no > 1 AND r.text <> ''),
+header_bound AS (
+  SELECT file_name, line_no, complete,
+         CASE WHEN p1 > 0 THEN v[p1] END AS transaction_id,
+         CASE WHEN p2 > 0 THEN v[p2] END AS transaction_date,
+         CASE WHEN p3 > 0 THEN v[p3] END AS customer_id,
+         CASE WHEN p4 > 0 THEN v[p4] END AS gender,
+         CASE WHEN p5 > 0 THEN v[p5] END AS age,
+         CASE WHEN p6 > 0 THEN v[p6] END AS product_category,
+         CASE WHEN p7 > 0 THEN v[p7] END AS quantity,
+         CASE WHEN p8 > 0 THEN v[p8] END AS price_per_unit,
+         CASE WHEN p9 > 0 THEN v[p9] END AS total_amount
+  FROM bound),
+strict_checked AS (
+  SELECT *,
+         complete
+         AND regexp_matches(coalesce(transaction_date, ''), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+         AND TRY_STRPTIME(transaction_date, '%Y-%m-%d') IS NOT NULL
+         AND coalesce(regexp_matches(age, '^[+-]?[0-9]+$') AND TRY_CAST(age AS BIGINT) IS NOT NULL, false)
+         AND coalesce(regexp_matches(quantity, '^[+-]?[0-9]+$') AND TRY_CAST(quantity AS BIGINT) IS NOT NULL, false)
+         AND coalesce(regexp_matches(price_per_unit, '^[+-]?[0-9]+(\.[0-9]+)?$')
+                      AND TRY_CAST(price_per_unit AS DECIMAL(10,2)) IS NOT NULL, false)
+         AND coalesce(regexp_matches(total_amount, '^[+-]?[0-9]+(\.[0-9]+)?$')
+                      AND TRY_CAST(total_amount AS DECIMAL(10,2)) IS NOT NULL, false)
+         AND coalesce(strlen(transaction_id) <= 50, true) AND coalesce(strlen(customer_id) <= 50, true)
+         AND coalesce(strlen(product_category) <= 50, true) AND coalesce(strlen(gender) <= 10, true)
+         AS strict_ok
+  FROM header_bound)
+"""
+
+CSV_SCAN_HEADER_SQL = HEADER_BOUND_SQL + """
+SELECT file_name, line_no, transaction_id, transaction_date, customer_id, gender, age, product_category,
+       quantity, price_per_unit, total_amount, complete
+FROM header_bound
+"""
+
+PROFILE_DIFFERENCES_SQL = HEADER_BOUND_SQL + """
+SELECT s.file_name, s.line_no, s.strict_ok, l.status = 'loaded' AS lenient_ok
+FROM strict_checked s JOIN (""" + LENIENT_LINES_SQL + """
+SELECT file_name, line_no, status FROM lenient_lines) l USING (file_name, line_no)
+WHERE s.strict_ok <> (l.status = 'loaded')
+"""
+
+REFERENCE_SQL.update({"csv_scan_header": CSV_SCAN_HEADER_SQL, "profile_differences": PROFILE_DIFFERENCES_SQL})
