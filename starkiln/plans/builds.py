@@ -342,8 +342,16 @@ SELECT name AS "check", CAST(expected AS DECIMAL(38,2)) AS expected, CAST(actual
 FROM results
 """
 
+DIM_DATE_UPSERT_SQL = """
+SELECT date_key, full_date, year, month, day, weekday FROM wh_date
+UNION ALL
+SELECT * FROM (""" + DIM_DATE_LENIENT_SQL + """) staged
+WHERE date_key NOT IN (SELECT date_key FROM wh_date)
+"""
+
 REFERENCE_SQL = {
     "dim_date_lenient": DIM_DATE_LENIENT_SQL,
+    "dim_date_upsert": DIM_DATE_UPSERT_SQL,
     "strict_warehouse_build": STRICT_WAREHOUSE_BUILD_SQL,
     "lenient_dimension_build": LENIENT_DIMENSION_BUILD_SQL,
     "lenient_build_and_validate": LENIENT_BUILD_AND_VALIDATE_SQL,
