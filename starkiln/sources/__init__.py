@@ -1,5 +1,6 @@
 """Table sources and the CSV line scanners."""
 
+from starkiln.sources.csv_files import read_delivered_files
 from starkiln.sources.csv_lines import (
     file_headers,
     scan_header,
@@ -8,4 +9,4 @@ from starkiln.sources.csv_lines import (
 )
 from starkiln.sources.tables import read_table
 
-__all__ = ["file_headers", "read_table", "scan_header", "scan_positional", "split_fields"]
+__all__ = ["file_headers", "read_delivered_files", "read_table", "scan_header", "scan_positional", "split_fields"]
