@@ -36,3 +36,28 @@ def test_line_numbers_survive_file_splits(spark, workdir):
         for i, line in enumerate(lines)
     )
     assert got == expected
+
+
+def test_files_on_disk_build_the_star(spark, workdir):
+    from starkiln.plans import builds
+
+    # Made up for the test: the clean fixture as a CRLF export.
+    rows = [
+        HEADER,
+        "1,2023-11-24,C001,Male,34,Books,3,50,150",
+        "2,2023-02-27,C002,Female,26,Garden,2,500.00,1000.00",
+        "3,2023-11-24,C001,Male,34,Garden,1,30.50,30.50",
+        '4,2024-02-29,C003,Female,50,"Toys, Games",4,25,100',
+        "5,2023-12-31,C002,Female,26,Books,1,19.99,19.99",
+        "6,2023-11-22,C004,Male,41,Books,2,0.10,0.20",
+    ]
+    folder = os.path.join(workdir, "exports")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "sales.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\r\n".join(rows) + "\r\n")
+    tables = os.path.join(workdir, "tables")
+    read_delivered_files(spark, folder).write.parquet(os.path.join(tables, "pos_lines.parquet"))
+    counts = dict(spark_rows(builds.lenient_star_build(spark, tables, warehouse_dir=os.path.join(workdir, "wh"))))
+    assert counts == {
+        "STAGING": 6, "REJECTS": 1, "DIM_CUSTOMER": 4, "DIM_PRODUCT": 3, "DIM_DATE": 5, "FACT_SALES": 6,
+    }
