@@ -215,8 +215,13 @@ def _seeded(spark: SparkSession, tables_dir: str, warehouse_dir: str | None, nam
     missing = [n for n in names if not wh.has_table(n)]
     if missing:
         read = reader(spark, tables_dir)
-        existing = {n: wh.table(n) for n in names if n not in missing} if wh.current_version() else {}
-        wh.seed({**existing, **{n: read(STORED[n]) for n in missing}})
+        version = wh.current_version()
+        if version is None:
+            wh.seed({n: read(STORED[n]) for n in missing})
+        else:
+            # Add the missing tables beside the ones already published.
+            for n in missing:
+                wh.write(version, n, read(STORED[n]))
     return wh
 
 

@@ -87,3 +87,14 @@ def test_lenient_fact_build_uses_stored_keys(spark, sf001, workdir):
              JOIN wh_date d ON s.transaction_date = d.full_date"""
     got = spark_rows(built.drop("sales_key"))
     assert row_multiset(got) == row_multiset(duck(sf001).execute(sql).fetchall())
+
+
+def test_merges_keep_other_tables_of_the_warehouse(spark, sf001, workdir):
+    from starkiln.sources.warehouse import Warehouse
+
+    builds.dim_customer_upsert(spark, sf001, warehouse_dir=workdir)
+    customers = Warehouse(spark, workdir).table("dim_customer").count()
+    builds.dim_product_upsert(spark, sf001, warehouse_dir=workdir)
+    wh = Warehouse(spark, workdir)
+    assert wh.has_table("dim_customer") and wh.table("dim_customer").count() == customers
+    assert wh.has_table("dim_product")
