@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.llm import bpe, line_dedup, sharding, url_filter
+from starkiln.llm import bpe, line_dedup, pii, quality, scoring, sharding, url_filter
 from starkiln.session import checkpoint_dir, scratch_path
 from starkiln.sources.tables import read_table
 
@@ -71,5 +71,29 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str
     return bpe.round_trip_digests(read_table(spark, tables_dir, "documents"), tokenizer_file or default_tokenizer())
 
 
+def score_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document's quality; a fourth of the ids is held out from training."""
+    checkpoint_dir(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    held_out = quality.fold_of("doc_id", 4) == 2
+    model = quality.train(docs.join(labels.filter(~held_out), "doc_id"))
+    scored = quality.score_texts(docs, model).drop("text")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model; a seventh of the ids is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = quality.fold_of("doc_id", 7) == 2
+    scored = scoring.score_corpus(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, digest and spans."""
+    return pii.find_personal_data(read_table(spark, tables_dir, "documents"))
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
