@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.llm import bpe, line_dedup, pii, quality, scoring, sharding, url_filter
+from starkiln.llm import bpe, line_dedup, pii, quality, scoring, sharding, shingle_join, url_filter
 from starkiln.session import checkpoint_dir, scratch_path
 from starkiln.sources.tables import read_table
 
@@ -71,6 +71,11 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str
     return bpe.round_trip_digests(read_table(spark, tables_dir, "documents"), tokenizer_file or default_tokenizer())
 
 
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by 85 % similar sets of four-word sequences."""
+    return shingle_join.similar_documents(read_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
 def score_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
     """Score every document's quality; a fourth of the ids is held out from training."""
     checkpoint_dir(spark)
