@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.llm import bpe, line_dedup, pii, quality, scoring, sharding, shingle_join, url_filter
+from starkiln.llm import (
+    bpe,
+    decontamination,
+    line_dedup,
+    pii,
+    quality,
+    scoring,
+    sharding,
+    shingle_join,
+    url_filter,
+    vector_join,
+)
 from starkiln.session import checkpoint_dir, scratch_path
 from starkiln.sources.tables import read_table
 
@@ -76,6 +87,16 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shingle_join.similar_documents(read_table(spark, tables_dir, "documents"), width=4, percent=85)
 
 
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of near-equal vectors of every embedding, and its group."""
+    return vector_join.similar_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, with their place and number of edits."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def score_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
     """Score every document's quality; a fourth of the ids is held out from training."""
     checkpoint_dir(spark)
