@@ -22,7 +22,7 @@ MIN_QUALITY = 0.5
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, finds good."""
-    labelled = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(read_table(spark, tables_dir, "labels"), "doc_id")
+    labelled = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(read_table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id")
     scored = quality.score_texts(docs, quality.train(labelled), score_col="_quality")
     return scored.filter(F.col("_quality") >= MIN_QUALITY).select(*docs.columns)
 

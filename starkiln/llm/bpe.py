@@ -166,7 +166,8 @@ def read_vocabulary(df: DataFrame, path: str) -> str:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
-    """Replace nothing, add `token_ids` (array<int>): the ids of each whole text."""
+    """Add `token_ids` (array<int>), the ids of each whole text; a column of that name is replaced."""
+    docs = docs.drop("token_ids")
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs, tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,16 +59,20 @@ def boilerplate_lines(
 def drop_boilerplate(
     docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """`docs` with boilerplate lines removed from the text, plus `dropped_lines` (int)."""
+    """`docs` with boilerplate lines removed from the text, plus `dropped_lines` (int).
+
+    A column of that name in `docs` is replaced.
+    """
+    docs = docs.drop("dropped_lines")
     found = boilerplate_lines(docs, site_col, text_col, max_ratio, min_pages).checkpoint(eager=True)
-    found = found.select(F.col("site").alias("_site"), F.col("lines").alias("_boilerplate"))
-    joined = lookup_join(docs, found, F.col(site_col).eqNullSafe(F.col("_site")), how="left")
-    kept = F.filter(_lines(text_col), lambda line: (F.trim(line) == "") | ~F.array_contains("_boilerplate", _key(line)))
-    marked = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
+    # Inside a struct, the documents' columns can't clash with those of the join.
+    pages = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("page"), F.col(site_col).alias("page_site"))
+    joined = lookup_join(pages, found, F.col("page_site").eqNullSafe(F.col("site")), how="left")
+    lines = _lines(f"page.{text_col}")
+    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("lines", _key(line)))
+    marked = joined.select("page", F.when(F.col("lines").isNotNull(), kept).alias("kept"))
+    text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col(f"page.{text_col}"))
     return marked.select(
-        *[
-            F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(text_col)).alias(c) if c == text_col else F.col(f"`{c}`")
-            for c in docs.columns
-        ],
-        F.when(F.col("_kept").isNotNull(), F.size(_lines(text_col)) - F.size("_kept")).otherwise(F.lit(0)).alias("dropped_lines"),
+        *[text.alias(c) if c == text_col else F.col(f"page.`{c}`").alias(c) for c in docs.columns],
+        F.when(F.col("kept").isNotNull(), F.size(lines) - F.size("kept")).otherwise(F.lit(0)).alias("dropped_lines"),
     )

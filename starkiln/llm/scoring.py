@@ -200,7 +200,8 @@ class LanguageModel:
 def score_corpus(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score all texts with a model of the texts where `is_training` holds.
 
-    `id_col` must be an integer that names a row. Returns id_col, n_tokens,
+    `id_col` is an integer that names a row; rows with the same id are scored
+    as one, rows with a null id get nulls. Returns id_col, n_tokens,
     n_known, train_tokens, base_score (add-one token frequencies) and score
     (the model), both as log10 probabilities of the whole text.
     """
@@ -263,12 +264,15 @@ def score_corpus(docs: DataFrame, is_training: Column, id_col: str = "doc_id", t
             schema=_ROWS,
         )
 
-    parts = docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(score, "bucket int, kind int, first binary, second binary")
+    named_docs = docs.filter(F.col(id_col).isNotNull())
+    parts = named_docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(score, "bucket int, kind int, first binary, second binary")
     parts = parts.unionByName(counts.select("bucket", F.lit(0).alias("kind"), F.col("hashes").alias("first"), F.col("counts").alias("second")))
     sums = parts.groupBy("bucket").applyInArrow(look_up, "doc bigint, n_tokens bigint, n_known bigint, base double, model double")
     total = sums.groupBy("doc").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "model")])
-    return total.select(
+    scored = total.select(
         F.col("doc").alias(id_col), "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(n + v + 1)))).alias("base_score"),
         F.col("model").alias("score"),
     )
+    unnamed = docs.filter(F.col(id_col).isNull()).select([F.lit(None).cast(f.dataType).alias(f.name) for f in scored.schema])
+    return scored.unionByName(unnamed)

@@ -118,13 +118,13 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
 def judge_urls(
     pages: DataFrame, outcomes: DataFrame, rules: list[Rule], url_col: str = "url", max_bad_rate: float = MAX_BAD_RATE, z: float = BOUND_Z
 ) -> DataFrame:
-    """Add host, path, rule, verdict, bad_rate and bad_rate_bound to `pages`.
+    """Add host, path, rule, verdict, bad_rate and bad_rate_bound to `pages`, replacing columns of these names.
 
     `outcomes` holds (host, bad) of labelled pages. A host without labelled
     pages takes the posterior of its domain, suffix or of all pages.
     """
     host, path = split_url(F.col(url_col))
-    judged = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
+    judged = pages.drop("host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound").withColumns({"host": host, "path": path})
     rule, rule_verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     reputation = host_reputation(outcomes)
     domain, suffix = host_levels(F.col("host"))
