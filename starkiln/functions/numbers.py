@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_integer_text(text: Column) -> Column:

@@ -10,7 +10,7 @@ BOM = "\ufeff"
 
 def strip_line_end(line: Column) -> Column:
     """Remove one trailing carriage return left by CRLF line ends."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_bom(line: Column) -> Column:

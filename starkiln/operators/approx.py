@@ -1,6 +1,6 @@
 """Approximate statistics for very large staging tables.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
+These use Spark's mergeable sketches (HyperLogLog for distinct counts,
 Greenwald-Khanna for quantiles), which aggregate map-side and keep state per
 group bounded no matter how many rows a group has.
 """
@@ -10,37 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.lookup import lookup_join
 
+def approx_daily_distinct_customers(staging: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Distinct non-NULL customer ids per sales day, estimated in one pass.
 
-def approx_daily_distinct_customers(
-    staging: DataFrame, relative_sd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """Distinct non-NULL customer ids per sales day, estimated.
-
-    A HyperLogLog++ sketch per day gives the estimate. At small counts a
-    single register collision is already a large relative error, so days
-    whose estimate is below `exact_below` are counted exactly with a
-    two-level distinct; that pass moves at most `exact_below` ids per such
-    day, so its cost stays bounded however large the table grows.
+    One HyperLogLog sketch per day. These sketches hold small sets exactly
+    and only then turn to registers, so one method serves days of any size.
     """
-    day, cid = "transaction_date", "customer_id"
-    estimates = (
-        staging.groupBy(day)
-        .agg(F.approx_count_distinct(cid, rsd=relative_sd).cast("double").alias("_estimate"))
-        .checkpoint(eager=True)
-    )
-    small_days = estimates.filter(F.col("_estimate") < exact_below).select(day)
-    ids = staging.select(day, cid).filter(F.col(cid).isNotNull())
-    exact = (
-        lookup_join(ids, small_days, day, "left_semi")
-        .distinct()
-        .groupBy(day)
-        .agg(F.count(F.lit(1)).cast("double").alias("_exact"))
-    )
-    return estimates.join(exact, day, "left").select(
-        day, F.coalesce(F.col("_exact"), F.col("_estimate")).alias("customers")
-    )
+    hashed = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
+    sketch = F.hll_sketch_agg(hashed, F.lit(log_registers))
+    return staging.groupBy("transaction_date").agg(F.hll_sketch_estimate(sketch).cast("double").alias("customers"))
 
 
 def approx_amount_quantiles(staging: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -16,15 +16,15 @@ When the order columns are all the columns, tied rows are identical and
 interchangeable, so a rerun gives the same (row, key) pairs. A tie-break
 column spreads large runs of identical rows over several range partitions.
 
-`with_unique_key` is the one-pass variant for very large tables whose keys
-only need to be distinct, positive and repeatable (fact rows): rows are hash
-partitioned on their values (plus the tie-break, which spreads identical
-rows), sorted inside each partition, and the key is the partition index
-shifted left by 33 bits plus the row's position. Hash placement is a pure
-function of the values (range bounds are not: their sampling is seeded per
-run), so with a fixed partition count a rerun on the same input gives the
-same keys, and no checkpoint (a second full write of the table) is needed.
-Keys are not dense.
+`with_unique_key` is the variant for very large tables whose keys only need to
+be distinct, positive and repeatable (fact rows). Equal rows are counted and
+numbered 0, 1, ...; rows are then hash partitioned on their values and that
+number, sorted inside each partition, and the key is the partition index
+shifted left by 33 bits plus the row's position. All of this is a pure
+function of the rows' values: how the input was split, in which order rows
+arrive and whether a task is retried make no difference. With a fixed
+partition count a rerun on the same input gives the same keys, and no
+checkpoint (a second full write of the table) is needed. Keys are not dense.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkiln.operators.lookup import max_broadcast_rows
 from starkiln.session import checkpoint_dir
 
 _POSITION_BITS = 33
@@ -44,25 +43,12 @@ def with_dense_key(
     key_col: str,
     start: int | Column = 1,
     split_ties: bool = False,
-    expect_small: bool = False,
 ) -> DataFrame:
-    """Add `key_col`, numbering rows start, start+1, ... in `order_cols` order.
-
-    With `expect_small` (distinct dimension members), the rows are
-    materialised once and counted; when they fit the broadcast row limit
-    they are numbered by one ordered `row_number()`, whose single task is
-    bounded by that limit. Otherwise, and always for large inputs, the
-    range-partitioned numbering below runs. Both give the same keys.
-    """
+    """Add `key_col`, numbering rows start, start+1, ... in `order_cols` order."""
     checkpoint_dir(df.sparkSession)
     columns = df.columns
     order = [F.col(c).asc_nulls_last() for c in order_cols]
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if expect_small:
-        df = df.checkpoint(eager=True)
-        if df.count() <= max_broadcast_rows(df):
-            numbered = F.row_number().over(Window.orderBy(*order)) - 1
-            return df.select((start_col + numbered).cast("bigint").alias(key_col), *columns)
     if split_ties:
         df = df.withColumn("_tie", F.monotonically_increasing_id())
         order.append(F.col("_tie").asc())
@@ -100,9 +86,10 @@ def with_unique_key(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     order = [F.col(c).asc_nulls_last() for c in order_cols]
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
-    order.append(F.col("_tie").asc())
-    spread = tied.repartition(n, *[F.col(c) for c in order_cols], F.col("_tie")).sortWithinPartitions(*order)
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+    tied = counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_rows"))).alias("_copy"))
+    order += [F.col(c).asc_nulls_last() for c in columns if c not in order_cols] + [F.col("_copy").asc()]
+    spread = tied.repartition(n, *[F.col(c) for c in columns], F.col("_copy")).sortWithinPartitions(*order)
     position_mask = (1 << _POSITION_BITS) - 1
     start_col = start if isinstance(start, Column) else F.lit(start)
     key = (

@@ -24,9 +24,7 @@ def max_broadcast_rows(df: DataFrame) -> int:
 def broadcast_if_small(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Return the lookup marked for broadcast when it has at most `max_rows` rows."""
     limit = max_broadcast_rows(lookup) if max_rows is None else max_rows
-    # limit(n + 1).count() stops reading once the bound is exceeded.
-    rows = lookup.limit(limit + 1).count()
-    return F.broadcast(lookup) if rows <= limit else lookup
+    return F.broadcast(lookup) if lookup.count() <= limit else lookup
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
@@ -65,7 +63,7 @@ def split_hot_keys_join(
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     limit = max_broadcast_rows(lookup) if max_rows is None else max_rows
-    if lookup.limit(limit + 1).count() <= limit:
+    if lookup.count() <= limit:
         return big.join(F.broadcast(lookup), key, how)
     hot = F.broadcast(hot_keys(big, key, hot_share).checkpoint(eager=True))
     hot_part = big.join(hot, key, "left_semi").join(

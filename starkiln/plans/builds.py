@@ -274,12 +274,13 @@ def fact_incremental_append(
     names = ["dim_customer", "dim_product", "dim_date", "fact_sales"]
     wh = _seeded(spark, tables_dir, warehouse_dir, names)
     txn = _staging(spark, tables_dir)
+    reached_before = None
     if since is not None:
         new = txn.filter(F.col("loaded_at") >= F.lit(since))
     else:
         runs = wh.runs("fact_incremental_append")
-        reached = runs.agg(F.max("reached")).first()[0] if runs is not None else None
-        new = txn.filter(F.col("loaded_at") > F.lit(reached)) if reached is not None else txn
+        reached_before = runs.agg(F.max("reached")).first()[0] if runs is not None else None
+        new = txn.filter(F.col("loaded_at") > F.lit(reached_before)) if reached_before is not None else txn
     new = new.select(*STAGING_COLUMNS, "loaded_at").checkpoint(eager=True)
     staging = new.select(*STAGING_COLUMNS)
 
@@ -288,8 +289,12 @@ def fact_incremental_append(
     _append_members(wh, "dim_date", dimensions.new_dates(wh.table("dim_date"), staging))
 
     rows = facts.lenient_fact_rows(staging, wh.table("dim_customer"), wh.table("dim_product"), wh.table("dim_date"))
-    appended = facts.append_facts(wh.table("fact_sales"), rows)
-    wh.append("fact_sales", appended.checkpoint(eager=True))
+    # The batch is named by where this run starts. A run that is repeated, also
+    # after a crash before its progress was recorded, replaces its own rows.
+    start = since if since is not None else reached_before
+    batch = int(start.timestamp() * 1_000_000) if start is not None else 0
+    appended = facts.append_facts(wh.table("fact_sales", without_batch=batch), rows)
+    wh.write_batch("fact_sales", appended.checkpoint(eager=True), batch)
     reached = new.agg(F.max("loaded_at")).first()[0]
     if reached is not None:
         wh.record_run("fact_incremental_append", {"reached": reached})

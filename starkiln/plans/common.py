@@ -1,4 +1,4 @@
-"""Shared helpers for the jobs: reading input tables, output folders, cleanup."""
+"""Shared helpers for the jobs: reading input tables, output folders."""
 
 from __future__ import annotations
 
@@ -28,14 +28,6 @@ def warehouse(spark: SparkSession, warehouse_dir: str | None, label: str = "ware
     return Warehouse(spark, warehouse_dir or scratch_path(spark, label))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (an unpublished version), recursively."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
-
-
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) of written tables, as one DataFrame."""
     return row_counts(tables)

@@ -7,14 +7,15 @@ default they write to a new folder inside the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.functions.dates import parse_ymd
 from starkiln.operators import conform, files
 from starkiln.operators.fences import spread
-from starkiln.plans.common import BadRecordsError, reader, remove_own_folder, warehouse
+from starkiln.plans.common import BadRecordsError, reader, warehouse
 from starkiln.schema import STAGING_COLUMNS, table_schema
+from starkiln.session import checkpoint_dir
 from starkiln.sources.csv_lines import scan_header, scan_positional
 from starkiln.sources.warehouse import Warehouse
 
@@ -118,36 +119,30 @@ def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_lenient_load(
     wh: Warehouse, version: str, lines: DataFrame, max_errors: int | None
 ) -> dict[str, DataFrame]:
-    """Classify and write all lines once, partitioned by status, then check limits.
+    """Classify all lines, check the reject limit, then write the tables of the load.
 
-    The `lenient_lines` table holds every line with its status; its
-    `status=loaded` partition is the staging table and `status=rejected` the
-    bad file. Counts are observed during the same write. When rejects exceed
-    `max_errors` the unpublished version is removed and the load fails.
+    Lines are classified once into the shared scratch folder. Only when at most
+    `max_errors` of them are rejected are `staging`, `rejects` and
+    `load_summary` written; a refused load leaves no folder in the warehouse.
     """
     spark = wh.spark
-    classified = lenient_classified(lines).withColumn(
-        "raw_line", F.when(F.col("status") != conform.LOADED, F.col("raw_line"))
-    )
-    obs = Observation("lenient_load")
-    observed = classified.observe(
-        obs, *[F.count_if(F.col("status") == s).alias(s) for s in (conform.LOADED, conform.REJECTED, conform.DISCARDED)]
-    )
-    all_lines = wh.write(version, "lenient_lines", observed, partition_by=["status"])
-    counts = obs.get
-    if max_errors is not None and counts[conform.REJECTED] > max_errors:
-        remove_own_folder(spark, f"{wh.root}/{version}")
-        raise BadRecordsError(
-            f"{counts[conform.REJECTED]} records rejected, more than max_errors={max_errors}; nothing published"
-        )
+    checkpoint_dir(spark)
+    classified = lenient_classified(lines).checkpoint(eager=True)
+    counts = {r.status: r["count"] for r in classified.groupBy("status").count().collect()}
+    rejected = counts.get(conform.REJECTED, 0)
+    if max_errors is not None and rejected > max_errors:
+        raise BadRecordsError(f"{rejected} records rejected, more than max_errors={max_errors}; nothing written")
     summary = spark.createDataFrame(
-        [(s, int(counts[s])) for s in (conform.LOADED, conform.REJECTED, conform.DISCARDED)],
+        [(s, int(counts.get(s, 0))) for s in (conform.LOADED, conform.REJECTED, conform.DISCARDED)],
         "status string, row_count bigint",
     )
-    wh.write(version, "load_summary", summary.coalesce(1))
-    staging = all_lines.filter(F.col("status") == conform.LOADED).select("file_name", "line_no", *STAGING_COLUMNS)
-    bad = conform.rejects(all_lines)
-    return {"staging": staging, "rejects": bad, "load_summary": wh.table("load_summary", version)}
+    loaded = classified.filter(F.col("status") == conform.LOADED)
+    wh.write(version, "staging", loaded, schema=table_schema("lenient", "staging"))
+    return {
+        "staging": loaded.select("file_name", "line_no", *STAGING_COLUMNS),
+        "rejects": wh.write(version, "rejects", conform.rejects(classified)),
+        "load_summary": wh.write(version, "load_summary", summary.coalesce(1)),
+    }
 
 
 def lenient_staging_load(
@@ -172,26 +167,17 @@ def lenient_staging_load_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_strict_load(wh: Warehouse, version: str, lines: DataFrame) -> DataFrame:
-    """Write strict staging to an unpublished version; fail if any record is bad.
+    """Check all records, then write strict staging to an unpublished version.
 
-    Bad records are counted while the good ones are written, in one pass.
-    When any record is bad the version is removed before raising, so nothing
-    is published and earlier tables stay as they were.
+    When any record is bad the load fails before anything is written. Records
+    are parsed once, into the shared scratch folder.
     """
-    classified = conform.classify_strict(scan_header(lines))
-    obs = Observation("strict_load")
-    observed = classified.observe(obs, F.count_if(F.col("reject_reason").isNotNull()).alias("bad"))
-    staging = wh.write(
-        version,
-        "staging",
-        observed.filter(F.col("reject_reason").isNull()),
-        schema=table_schema("strict", "staging"),
-    )
-    bad = obs.get["bad"]
+    checkpoint_dir(wh.spark)
+    classified = conform.classify_strict(scan_header(lines)).checkpoint(eager=True)
+    bad = classified.filter(F.col("reject_reason").isNotNull()).count()
     if bad:
-        remove_own_folder(wh.spark, f"{wh.root}/{version}")
-        raise BadRecordsError(f"{bad} bad records in the CSV exports; strict load refused, nothing published")
-    return staging
+        raise BadRecordsError(f"{bad} bad records in the CSV exports; strict load refused, nothing written")
+    return wh.write(version, "staging", classified, schema=table_schema("strict", "staging"))
 
 
 def strict_staging_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkiln.operators.lookup import lookup_join
+from starkiln.session import checkpoint_dir
 
 _POSITION_BITS = 33
 
@@ -30,6 +31,10 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().bitwiseAND(F.lit(position_mask)).alias("_pos"),
         F.col("value").alias("line"),
     )
+    # Stored once: how files are split depends on settings and on the number
+    # of cores, and both sides of the join below must come from one scan.
+    checkpoint_dir(spark)
+    raw = raw.checkpoint(eager=True)
     # A split lies inside one task, so its rows are contiguous there and in
     # file order; one row per split: its first position and its line count.
     splits = raw.groupBy("file_name", "_block").agg(

@@ -7,8 +7,9 @@ append new files to the current tables: stored rows are never rewritten.
 
 Layout::
 
-    <root>/_current            text file naming the published version
+    <root>/_published/         one row per publication; the latest one counts
     <root>/<version>/<table>/  Parquet files of one table
+    <root>/<version>/<table>.batches/  rows appended later, a folder per batch
     <root>/_runs/<job>/        small run-state tables (e.g. load watermarks)
 """
 
@@ -39,17 +40,26 @@ class Warehouse:
             raise FileNotFoundError(f"no published version under {self.root}")
         return f"{self.root}/{version}/{name}"
 
-    def current_version(self) -> str | None:
+    def _last_publication(self) -> tuple[int, str | None]:
         try:
-            rows = self.spark.read.text(f"{self.root}/_current").take(1)
+            published = self.spark.read.parquet(f"{self.root}/_published")
         except AnalysisException:
-            return None
-        return rows[0][0].strip() if rows else None
+            return 0, None
+        rows = published.orderBy(F.desc("number"), F.desc("version")).take(1)
+        return (rows[0].number, rows[0].version) if rows else (0, None)
+
+    def current_version(self) -> str | None:
+        return self._last_publication()[1]
 
     def publish(self, version: str) -> None:
-        """Make `version` the one readers see (a one-line overwrite)."""
-        self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/_current"
+        """Make `version` the one readers see.
+
+        A new row is added and nothing is removed, so a crash at any point
+        leaves either the version before or the new one published.
+        """
+        row = [(self._last_publication()[0] + 1, version)]
+        self.spark.createDataFrame(row, "number bigint, version string").coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_published"
         )
 
     # Tables -------------------------------------------------------------------
@@ -75,8 +85,21 @@ class Warehouse:
         writer.parquet(self.path(name, version))
         return self.spark.read.parquet(self.path(name, version))
 
-    def table(self, name: str, version: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, version))
+    def table(self, name: str, version: str | None = None, without_batch: int | None = None) -> DataFrame:
+        """A table with all its batches, or all but one."""
+        path = self.path(name, version)
+        stored = self.spark.read.parquet(path)
+        try:
+            batches = self.spark.read.parquet(f"{path}.batches")
+        except AnalysisException:
+            return stored
+        if without_batch is not None:
+            batches = batches.filter(F.col("batch") != without_batch)
+        return stored.unionByName(batches.drop("batch"))
+
+    def write_batch(self, name: str, df: DataFrame, batch: int) -> None:
+        """Add rows as a numbered batch; writing the same batch again replaces it."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}.batches/batch={batch}")
 
     def has_table(self, name: str) -> bool:
         if self.current_version() is None:

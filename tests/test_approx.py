@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 
+
+from starkiln.operators.forecast import forecast_daily_revenue
 from starkiln.plans import reports
 from tests.support import duck
 
@@ -66,3 +69,17 @@ def test_forecast_horizon(spark, sf001):
     assert len(rows) == categories * 28
     assert min(r.forecast_date for r in rows) > last
     assert all(r.forecast_revenue >= 0 for r in rows)
+
+
+def test_forecast_continues_a_known_trend(spark):
+    # Made-up sales: revenue grows by 10 a day, with 70 more on Mondays.
+    start = datetime.date(2024, 1, 1)
+    days = [start + datetime.timedelta(i) for i in range(140)]
+    value = lambda d: 100 + 10 * (d - start).days + 70 * (d.weekday() == 0)
+    rows = [("A", d, float(value(d))) for d in days] + [(None, d, 5.0) for d in days[120:]]
+    staging = spark.createDataFrame(rows, "product_category string, transaction_date date, total_amount double")
+    found = forecast_daily_revenue(staging, horizon_days=14).collect()
+    for r in (r for r in found if r.product_category == "A"):
+        assert abs(r.forecast_revenue - value(r.forecast_date)) < 5 and r.history_days == 140
+    late = [r for r in found if r.product_category is None]
+    assert len(late) == 14 and all(abs(r.forecast_revenue - 5) < 0.01 and r.history_days == 20 for r in late)

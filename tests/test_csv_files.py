@@ -61,3 +61,18 @@ def test_files_on_disk_build_the_star(spark, workdir):
     assert counts == {
         "STAGING": 6, "REJECTS": 1, "DIM_CUSTOMER": 4, "DIM_PRODUCT": 3, "DIM_DATE": 5, "FACT_SALES": 6,
     }
+
+
+def test_no_line_is_lost_when_split_sizes_change_before_the_read(spark, workdir):
+    path = os.path.join(workdir, "large.csv")
+    with open(path, "w") as file:
+        file.writelines(f"line {i}\n" for i in range(50_000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        lines = read_delivered_files(spark, path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "33333")
+        found = sorted((r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == [(i + 1, f"line {i}") for i in range(50_000)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 
 from starkiln.plans import builds
 from tests.support import duck, row_multiset, spark_rows
@@ -76,6 +77,18 @@ def test_incremental_resume_adds_nothing_twice(spark, sf001, workdir):
     assert again == first
 
 
+def test_append_repeated_after_a_crash_adds_nothing_twice(spark, sf001, workdir, monkeypatch):
+    from starkiln.sources.warehouse import Warehouse
+
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "record_run", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            builds.fact_incremental_append(spark, sf001, warehouse_dir=workdir)
+    once = row_multiset(spark_rows(Warehouse(spark, workdir).table("fact_sales")))
+    again = row_multiset(spark_rows(builds.fact_incremental_append(spark, sf001, warehouse_dir=workdir)))
+    assert again == once
+
+
 def test_lenient_fact_build_uses_stored_keys(spark, sf001, workdir):
     built = builds.lenient_fact_build(spark, sf001, warehouse_dir=workdir)
     keys = [r[0] for r in spark_rows(built.select("sales_key"))]

@@ -185,3 +185,29 @@ def test_split_left_join_and_star_join_match_broadcast(spark, sf001):
         spark.conf.unset("starkiln.broadcast.maxRows")
     assert split_header == expected_header
     assert split_star == expected_star
+
+
+def test_fact_keys_do_not_depend_on_partitions_or_join_strategy(spark, sf001):
+    from starkiln.operators import dimensions, facts
+
+    staging = spark.read.parquet(f"{sf001}/retail_txn.parquet").limit(3000).checkpoint()
+    dims = [dimensions.dim_customer(staging).checkpoint(), dimensions.dim_product(staging).checkpoint(), dimensions.dim_date_lenient(staging).checkpoint()]
+    found = []
+    for parts, broadcast_rows in ((1, None), (5, "1"), (17, None)):
+        if broadcast_rows:
+            spark.conf.set("starkiln.broadcast.maxRows", broadcast_rows)
+        fact = facts.fact_sales_lenient(staging.repartition(parts), *dims)
+        found.append(row_multiset(spark_rows(fact)))
+        spark.conf.unset("starkiln.broadcast.maxRows")
+    assert found[0] == found[1] == found[2]
+
+
+def test_line_ends_are_part_of_numbers_and_dates(spark):
+    from starkiln.functions.dates import parse_ymd
+    from starkiln.functions.numbers import parse_integer, parse_money
+    from starkiln.functions.text import strip_line_end
+
+    row = spark.createDataFrame([("34\r", "1.5\n", "2024-01-02\n", "a\r\r")], "a string, b string, c string, d string").select(
+        parse_integer(F.col("a")), parse_money(F.col("b"), 10), parse_ymd(F.col("c")), strip_line_end(F.col("d"))
+    ).first()
+    assert tuple(row) == (None, None, None, "a\r")

@@ -51,7 +51,7 @@ def write_lines(spark, folder, data_lines, bom=False, crlf=False):
 
 def summary(spark, warehouse_dir):
     wh = Warehouse(spark, warehouse_dir)
-    staging = wh.table("lenient_lines").filter("status = 'loaded'") if wh.has_table("lenient_lines") else wh.table("staging")
+    staging = wh.table("staging")
     t = {n: wh.table(n) for n in ("dim_customer", "dim_product", "dim_date", "fact_sales")}
     report = {r[0]: r[3] for r in checks.validation_report(staging, t["dim_customer"], t["dim_product"], t["dim_date"], t["fact_sales"]).collect()}
     passed = all(v for k, v in report.items() if k != "null_fk") and report["null_fk"]
@@ -122,7 +122,7 @@ def test_strict_refuses_bad_record_and_keeps_old_tables(spark, workdir):
     wh = Warehouse(spark, warehouse)
     assert wh.current_version() == before
     assert wh.table("fact_sales").count() == 6
-    assert sorted(os.listdir(warehouse)) == sorted(["_current", before])
+    assert sorted(os.listdir(warehouse)) == sorted(["_published", before])
 
 
 def test_lenient_reject_limit(spark, workdir):
@@ -130,9 +130,31 @@ def test_lenient_reject_limit(spark, workdir):
     write_lines(spark, tables, CLEAN + ["9,2023-01-05,C009,Male,abc,Books,1,10,10"])
     with pytest.raises(BadRecordsError):
         loads.lenient_staging_load(spark, tables, max_errors=1, warehouse_dir=warehouse)
-    assert Warehouse(spark, warehouse).current_version() is None
+    assert not os.path.exists(warehouse)
     staged = loads.lenient_staging_load(spark, tables, max_errors=2, warehouse_dir=warehouse)
     assert staged.count() == 6
+    wh = Warehouse(spark, warehouse)
+    assert wh.table("staging").count() == 6 and wh.table("rejects").count() == 2
+
+
+def test_refused_strict_load_creates_no_folder(spark, workdir):
+    tables, warehouse = os.path.join(workdir, "tables"), os.path.join(workdir, "warehouse")
+    write_lines(spark, tables, CLEAN + ["9,2023-01-05,C009,Male,34\r,Books,1,10,10"])
+    with pytest.raises(BadRecordsError):
+        loads.strict_staging_load(spark, tables, warehouse_dir=warehouse)
+    assert not os.path.exists(warehouse)
+
+
+def test_publishing_never_loses_the_version_before(spark, workdir, monkeypatch):
+    wh = Warehouse(spark, workdir)
+    wh.publish("v1")
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark), "createDataFrame", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.publish("v2")
+    assert wh.current_version() == "v1"
+    wh.publish("v2")
+    assert wh.current_version() == "v2"
 
 
 @pytest.mark.parametrize(
