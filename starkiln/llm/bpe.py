@@ -3,7 +3,7 @@
 Corpora repeat themselves: copies, quoted passages, licence texts, and above
 all words. Texts are cut into content-defined chunks, at positions where a
 rolling hash of the last bytes meets a fixed pattern, so that a passage gives
-the same chunks wherever it stands. A chunk is encoded once per worker and
+the same chunks wherever it stands. A chunk is encoded once per task and
 reused. Cuts fall anywhere, also inside words, so the tokens next to a cut may
 differ from those of the whole text. Each join is therefore repaired: the text
 from the last safe position of the left chunk to the first safe position of
@@ -127,6 +127,11 @@ class Codec:
             out.append(self._encode_safe(pending))
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Drop what is known of texts; a worker outlives its task and would keep it in memory."""
+        self.chunks.clear()
+        self.pieces.clear()
+
     # Decoding ---------------------------------------------------------------
 
     def decode(self, ids: bytes) -> bytes:
@@ -137,7 +142,7 @@ class Codec:
 
 @lru_cache(maxsize=2)
 def codec(vocabulary_json: str) -> Codec:
-    """One codec per worker process and vocabulary, so that tasks share what is known."""
+    """One codec per worker process and vocabulary, as reading a vocabulary takes time."""
     return Codec(vocabulary_json)
 
 
@@ -179,6 +184,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], names=names
             )
+        coder.forget()
 
     text_at = docs.columns.index(text_col)
     names = [*docs.columns, "token_ids"]
@@ -212,6 +218,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
                 [batch.column(0), pa.array(count, pa.int64()), pa.array(ids_digest, pa.string()), pa.array(text_digest, pa.string())],
                 names=[id_col, "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        coder.forget()
 
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return docs.select(id_col, text_col).mapInArrow(run, schema)

@@ -1,7 +1,7 @@
 """Text batches as flat numpy arrays, shared by the operators that run in tasks.
 
 A column of texts arrives in Arrow batches. `text_runs` cuts each batch into
-runs of a few megabytes and exposes the UTF-8 bytes of a run as one array with
+runs of about a megabyte and exposes the UTF-8 bytes of a run as one array with
 the start of every text, so that words and hashes of thousands of texts come
 from a few array operations. Nothing is shortened: a text longer than a run
 forms a run of its own.
@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20  # arrays over a run take up to a hundred times this
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -75,7 +75,7 @@ class _Powers:
 
     def upto(self, n: int) -> np.ndarray:
         if len(self.values) < n:
-            factors = np.full(max(n, 2 * len(self.values)), self.base, np.uint64)
+            factors = np.full(n + n // 4, self.base, np.uint64)
             factors[0] = 1
             with np.errstate(over="ignore"):
                 self.values = np.cumprod(factors, dtype=np.uint64)
