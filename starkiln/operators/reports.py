@@ -98,6 +98,26 @@ def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, n: int = 10)
     return top.select(rank.cast("int").alias("rank"), "customer_id", "revenue", "sales")
 
 
+def cohort_retention(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month that buy in that and later months.
+
+    Sales are first reduced to distinct months per customer, so a shared id
+    with many sales costs no more than any other.
+    """
+    ids = customers.filter(F.col("customer_id").isNotNull()).select("customer_key", "customer_id").distinct()
+    months = dates.select("date_key", F.trunc("full_date", "month").alias("month")).distinct()
+    keys = fact.select("customer_key", "date_key").distinct()
+    active = lookup_join(lookup_join(keys, months, "date_key"), ids, "customer_key").select("customer_id", "month").distinct()
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_list("month").alias("_months"))
+    bought = cohorts.select("cohort_month", F.explode("_months").alias("month"))
+    after = F.months_between("month", "cohort_month").cast("int")
+    counts = bought.groupBy("cohort_month", after.alias("months_after")).agg(F.count(F.lit(1)).cast("bigint").alias("active_customers"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_after", "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention")
+    )
+
+
 def gender_age_band_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales and revenue per (gender, ten-year age band) of the joined customers."""
     joined = _customer_revenue(fact, customers, ["gender", "age"])

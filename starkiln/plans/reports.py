@@ -26,6 +26,12 @@ def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_customers_by_revenue(read("wh_fact"), read("wh_customer"))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy again, by months since."""
+    read = reader(spark, tables_dir)
+    return reports.cohort_retention(read("wh_fact"), read("wh_customer"), read("wh_date"))
+
+
 def gender_age_band_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by customer gender and ten-year age band."""
     read = reader(spark, tables_dir)
@@ -218,7 +224,21 @@ SELECT load_day, count(*) AS row_count, count(*) FILTER (WHERE lag > 7) AS late_
 FROM lags GROUP BY load_day
 """
 
+COHORT_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT c.customer_id, CAST(date_trunc('month', d.full_date) AS DATE) AS month
+  FROM wh_fact f JOIN wh_customer c USING (customer_key) JOIN wh_date d USING (date_key)
+  WHERE c.customer_id IS NOT NULL),
+first AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_after, cohort_size,
+       count(*) AS active_customers, count(*) / cohort_size AS retention
+FROM active JOIN first USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY 1, 2, 3
+"""
+
 REFERENCE_SQL = {
+    "cohort_retention": COHORT_RETENTION_SQL,
     "daily_revenue": DAILY_REVENUE_SQL,
     "monthly_category_revenue": MONTHLY_CATEGORY_REVENUE_SQL,
     "top_customers_by_revenue": TOP_CUSTOMERS_BY_REVENUE_SQL,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from starkiln.functions.dates import utc_day
 from starkiln.operators import conform, dimensions, facts, reports
 from starkiln.operators.keys import max_key
 from starkiln.operators.lookup import lookup_join
@@ -41,7 +42,7 @@ FILE_LOG_SCHEMA = struct(
     "file_name string, arrived_at timestamp, loaded bigint, rejected bigint, discarded bigint"
 )
 DAILY_SCHEMA = struct("transaction_date date, sales bigint, revenue decimal(38,2)")
-LATE_SCHEMA = struct("late_rows bigint, late_revenue decimal(38,2)")
+LATE_SCHEMA = struct("load_day date, late_rows bigint, late_revenue decimal(38,2)")
 MAX_DATE_SCHEMA = struct("max_date date")
 CUSTOMER_SCHEMA = struct("customer_key bigint, customer_id string, gender string, age bigint")
 PRODUCT_SCHEMA = struct("product_key bigint, product_category string")
@@ -155,9 +156,9 @@ def start_daily_revenue(
         kept = flagged.filter(~F.col("_late")).groupBy("transaction_date").agg(
             F.count(F.lit(1)).cast("bigint").alias("sales"), F.sum("total_amount").cast("decimal(38,2)").alias("revenue")
         )
-        late = flagged.agg(
-            F.count_if("_late").cast("bigint").alias("late_rows"),
-            F.coalesce(F.sum(F.when(F.col("_late"), F.col("total_amount"))), F.lit(0)).cast("decimal(38,2)").alias("late_revenue"),
+        late = flagged.filter("_late").groupBy(utc_day(F.col("loaded_at")).alias("load_day")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("late_rows"),
+            F.sum("total_amount").cast("decimal(38,2)").alias("late_revenue"),
         )
         ledger.write("daily", batch_id, kept)
         ledger.write("late", batch_id, late)
@@ -177,11 +178,11 @@ def daily_revenue_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def late_rows_dropped(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Side output: late rows and revenue dropped, summed over all batches."""
+    """Side output: late rows and revenue dropped per UTC load day, over all batches."""
     late = BatchLedger(spark, out_dir).read("late", LATE_SCHEMA)
-    return late.agg(
-        F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
-        F.coalesce(F.sum("late_revenue"), F.lit(0)).cast("decimal(38,2)").alias("late_revenue"),
+    return late.groupBy("load_day").agg(
+        F.sum("late_rows").cast("bigint").alias("late_rows"),
+        F.sum("late_revenue").cast("decimal(38,2)").alias("late_revenue"),
     )
 
 

@@ -110,13 +110,13 @@ def run_in_two_parts(spark, start, groups, root):
 def test_daily_revenue_watermark(spark, workdir):
     groups = made_up_loads()
     out = run_in_two_parts(spark, jobs.start_daily_revenue, groups, workdir)
-    kept, dropped, latest = defaultdict(lambda: [0, Decimal(0)]), [0, Decimal(0)], None
+    kept, dropped, latest = defaultdict(lambda: [0, Decimal(0)]), defaultdict(lambda: [0, Decimal(0)]), None
     for rows in groups:
         watermark = None if latest is None else latest - datetime.timedelta(days=7)
         for r in rows:
             if watermark is not None and r["transaction_date"] < watermark:
-                dropped[0] += 1
-                dropped[1] += r["total_amount"]
+                dropped[r["loaded_at"].date()][0] += 1
+                dropped[r["loaded_at"].date()][1] += r["total_amount"]
             else:
                 kept[r["transaction_date"]][0] += 1
                 kept[r["transaction_date"]][1] += r["total_amount"]
@@ -124,8 +124,8 @@ def test_daily_revenue_watermark(spark, workdir):
         latest = group_max if latest is None else max(latest, group_max)
     expected = [(day, n, total) for day, (n, total) in kept.items()]
     assert row_multiset(spark_rows(jobs.daily_revenue_totals(spark, out))) == row_multiset(expected)
-    assert row_multiset(spark_rows(jobs.late_rows_dropped(spark, out))) == row_multiset([tuple(dropped)])
-    assert dropped[0] > 0
+    assert row_multiset(spark_rows(jobs.late_rows_dropped(spark, out))) == row_multiset([(day, n, total) for day, (n, total) in dropped.items()])
+    assert dropped
 
 
 def test_transaction_dedup_keeps_first_arrival(spark, workdir):
