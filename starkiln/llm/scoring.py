@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.llm.buckets import bucket_count, by_bucket, joined, packed_rows
-from starkiln.llm.texts import TextRun, text_runs, words
+from starkiln.llm.texts import TextRun, mix, text_runs, words
 from starkiln.session import checkpoint_dir
 
 VOCABULARY = 510  # tokens with vectors of their own
@@ -47,6 +47,7 @@ _FLUSH = 1 << 21
 
 _COUNTS = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
 _ROWS = pa.schema([("doc", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("model", pa.float64())])
+_SUMS = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("sums", pa.binary())])
 _PARTS = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("first", pa.binary()), ("second", pa.binary())])
 
 
@@ -253,22 +254,23 @@ def score_corpus(docs: DataFrame, is_training: Column, id_col: str = "doc_id", t
         logs = np.where(numbers >= 0, np.log10(known_counts[numbers] + 1.0) if len(known) else 0.0, 0.0)
         docs_here, at = np.unique(owners, return_inverse=True)
         log_sums, known_sums = np.bincount(at, logs, len(docs_here)), np.bincount(at, numbers >= 0, len(docs_here))
-        return pa.table(
-            [
-                pa.array(np.concatenate([part(1, "first", np.int64), docs_here])),
-                pa.array(np.concatenate([totals[:, 0], np.zeros(len(docs_here))]).astype(np.int64)),
-                pa.array(np.concatenate([totals[:, 1], known_sums]).astype(np.int64)),
-                pa.array(np.concatenate([totals[:, 2], log_sums])),
-                pa.array(np.concatenate([totals[:, 3], log_sums])),
-            ],
-            schema=_ROWS,
-        )
+        ids = np.concatenate([part(1, "first", np.int64), docs_here])
+        sums = np.concatenate([totals, np.stack([np.zeros(len(docs_here)), known_sums, log_sums, log_sums], axis=1)])
+        rows = [(b, ids[x], sums[x]) for b, x in by_bucket(mix(ids.view(np.uint64)), buckets)]
+        return pa.Table.from_batches([packed_rows(rows, _SUMS)])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """One row per text from the sums of all buckets."""
+        ids, at = np.unique(joined(table["ids"], np.int64), return_inverse=True)
+        n_tokens, n_known, base, model_log = (np.bincount(at, v, len(ids)) for v in joined(table["sums"], np.float64).reshape(-1, 4).T)
+        columns = [ids, n_tokens.round().astype(np.int64), n_known.round().astype(np.int64), base, model_log]
+        return pa.table([pa.array(c) for c in columns], schema=_ROWS)
 
     named_docs = docs.filter(F.col(id_col).isNotNull())
     parts = named_docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(score, "bucket int, kind int, first binary, second binary")
     parts = parts.unionByName(counts.select("bucket", F.lit(0).alias("kind"), F.col("hashes").alias("first"), F.col("counts").alias("second")))
-    sums = parts.groupBy("bucket").applyInArrow(look_up, "doc bigint, n_tokens bigint, n_known bigint, base double, model double")
-    total = sums.groupBy("doc").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "model")])
+    sums = parts.groupBy("bucket").applyInArrow(look_up, "bucket int, ids binary, sums binary")
+    total = sums.groupBy("bucket").applyInArrow(add_up, "doc bigint, n_tokens bigint, n_known bigint, base double, model double")
     scored = total.select(
         F.col("doc").alias(id_col), "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(n + v + 1)))).alias("base_score"),
