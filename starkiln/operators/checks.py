@@ -12,12 +12,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.lookup import lookup_join, split_hot_keys_join
+from starkiln.operators.lookup import hot_keys, join_in_two_parts, lookup_join, split_hot_keys_join
 from starkiln.schema import FACT_KEYS
 
 MONEY = "decimal(38,2)"
 
 
+class KeyViolationError(ValueError):
+    """A built table breaks its primary key, or a fact key has no dimension row."""
+
+
 def _rows(*structs: Column) -> Column:
     return F.explode(F.array(*structs)).alias("r")
 
@@ -107,6 +111,22 @@ def foreign_key_orphans(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]])
     return reduce(DataFrame.unionByName, parts)
 
 
+def require_sound_keys(customers: DataFrame, products: DataFrame, dates: DataFrame, fact: DataFrame) -> None:
+    """Raise KeyViolationError unless every key is set, unique and resolves.
+
+    Made for tables just written and not yet published: each check reads only
+    the key columns it compares.
+    """
+    dims = {"customer_key": customers, "product_key": products, "date_key": dates}
+    repeated = primary_key_violations({key: (dim, key) for key, dim in dims.items()} | {"sales_key": (fact, "sales_key")})
+    found = [f"{r.table_name} {r.key_value} in {r.row_count} rows" for r in repeated.take(5)]
+    found += [f"{r[0]} fact rows without a key" for r in null_fk_count(fact).collect() if r[0]]
+    for key, dim in dims.items():
+        found += [f"{key} {r[0]} has no dimension row" for r in orphan_values(fact, key, dim, key).take(5)]
+    if found:
+        raise KeyViolationError("nothing published: " + "; ".join(found))
+
+
 def unresolved_fact_revenue(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Two rows: fact rows with a NULL key, and rows whose keys point at nothing."""
     flagged = fact.select("total_amount", *FACT_KEYS)
@@ -184,3 +204,34 @@ def validation_report(staging: DataFrame, customers: DataFrame, products: DataFr
             check("null_fk", F.lit(0), fact_null_fk),
         )
     ).select("r.*")
+
+
+def compare_split_join(staging: DataFrame, customers: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Per customer id: the fact rows of the plain lookup and of the one split by hot ids.
+
+    An id is hot when it holds at least `threshold` of the staged rows. Whole
+    rows are compared: each distinct row is counted in both runs, combined
+    before the shuffle and spread by all its columns, so a hot id takes no
+    single task. `differing_rows` is what one run has and the other lacks.
+    """
+    keys = customers.select("customer_key", "customer_id")
+    # At most 1 / threshold ids.
+    hot = hot_keys(staging, "customer_id", threshold).checkpoint(eager=True)
+    plain = staging.join(keys, "customer_id").withColumn("_split", F.lit(0))
+    split = join_in_two_parts(staging, keys, "customer_id", hot).withColumn("_split", F.lit(1))
+    both = plain.unionByName(split)
+    per_row = both.groupBy(*[c for c in both.columns if c != "_split"]).agg(
+        F.count_if(F.col("_split") == 0).alias("_plain"), F.count_if(F.col("_split") == 1).alias("_in_split")
+    )
+    per_id = per_row.groupBy("customer_id").agg(
+        F.sum("_plain").alias("plain_rows"),
+        F.sum("_in_split").alias("split_rows"),
+        F.sum(F.col("total_amount") * F.col("_plain")).cast(MONEY).alias("plain_revenue"),
+        F.sum(F.col("total_amount") * F.col("_in_split")).cast(MONEY).alias("split_revenue"),
+        F.sum(F.abs(F.col("_plain") - F.col("_in_split"))).alias("differing_rows"),
+    )
+    flagged = per_id.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "customer_id", "left")
+    return flagged.select(
+        "customer_id", F.coalesce("_hot", F.lit(False)).alias("hot"), "plain_rows", "split_rows", "plain_revenue",
+        "split_revenue", "differing_rows", (F.col("differing_rows") == 0).alias("passed"),
+    )

@@ -130,8 +130,10 @@ def classify_strict(header_bound: DataFrame) -> DataFrame:
     """Strict staging rows with a reason for every bad record.
 
     Input: the output of `scan_header`. Output: file_name, line_no, the nine
-    strict staging columns (all NULL when bad) and reject_reason.
+    strict staging columns (all NULL when bad) and reject_reason; `raw_line`
+    too when the input has it.
     """
+    source = [c for c in ("file_name", "line_no", "raw_line") if c in header_bound.columns]
     parsed = _parsed(header_bound, STRICT, parse_date=True)
     rules: list[tuple[Column, str]] = [(~F.col("complete"), "incomplete record or unclosed quote")]
     rules.append((F.col("_v_transaction_date").isNull(), "transaction_date: not a valid year-month-day date"))
@@ -143,11 +145,10 @@ def classify_strict(header_bound: DataFrame) -> DataFrame:
     ]
     rules += _width_rules(STRICT.text_bytes)
     reason = _first_failure(rules)
-    typed = parsed.select("file_name", "line_no", *_typed(date_parsed=True), reason.alias("reject_reason"))
+    typed = parsed.select(*source, *_typed(date_parsed=True), reason.alias("reject_reason"))
     return computed_once(
         typed.select(
-            "file_name",
-            "line_no",
+            *source,
             *[F.when(F.col("reject_reason").isNull(), F.col(c)).alias(c) for c in STAGING_COLUMNS],
             "reject_reason",
         )

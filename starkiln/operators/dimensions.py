@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from starkiln.functions.dates import date_parts, date_smart_key, formatted_date_parts, parse_ymd, weekday_name
-from starkiln.operators.keys import max_key, with_dense_key
+from starkiln.operators.keys import max_key, with_default_key, with_dense_key
 from starkiln.schema import CUSTOMER_ATTRIBUTES
 
 
@@ -90,6 +90,32 @@ def new_members(stored: DataFrame, candidates: DataFrame, match_cols, key_col: s
     return keyed.select(key_col, *cols)
 
 
+def rebuilt_members(stored: DataFrame, staging: DataFrame, match_cols, key_col: str) -> DataFrame:
+    """Distinct staged tuples under the keys that the stored dimension supplies.
+
+    Columns: the key, the tuple and `supplied_key`, which is the smallest
+    stored key of an equal tuple (NULL equals NULL). A key stored for several
+    different tuples is supplied to none of them. Tuples without a supplied key
+    get new ones, after every stored key and positive.
+    """
+    cols = list(match_cols)
+    tuples = staging.select(*cols).distinct()
+    own = (
+        stored.select(key_col, *cols)
+        .distinct()
+        .groupBy(key_col)
+        .agg(F.count(F.lit(1)).alias("_tuples"), F.first(F.struct(*cols)).alias("_tuple"))
+        .filter((F.col("_tuples") == 1) & F.col(key_col).isNotNull())
+    )
+    supplied = own.groupBy("_tuple").agg(F.min(key_col).alias("supplied_key")).select(
+        *[F.col(f"_tuple.{c}").alias(f"_{c}") for c in cols], "supplied_key"
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols]
+    matched = tuples.join(supplied, same, "left").select(F.col("supplied_key").alias(key_col), *cols, "supplied_key")
+    start = F.greatest(max_key(stored, key_col), F.lit(0)) + 1
+    return with_default_key(matched, key_col, cols, start=start)
+
+
 def new_customers(stored: DataFrame, staging: DataFrame) -> DataFrame:
     return new_members(stored, staging, CUSTOMER_ATTRIBUTES, "customer_key")
 

@@ -100,14 +100,18 @@ def with_unique_key(
     return spread.select(key.cast("bigint").alias(key_col), *columns)
 
 
-def with_default_key(df: DataFrame, key_col: str, order_cols: list[str] | tuple[str, ...]) -> DataFrame:
+def with_default_key(
+    df: DataFrame, key_col: str, order_cols: list[str] | tuple[str, ...], start: int | Column | None = None
+) -> DataFrame:
     """Keep supplied keys; give rows without one dense keys after the largest supplied.
 
     Rows whose `key_col` is set keep it unchanged; the others are numbered in
     `order_cols` order from max(supplied key) + 1, so generated keys never
-    collide with supplied ones.
+    collide with supplied ones. A `start` above every supplied key replaces
+    that number, for keys that are taken elsewhere too.
     """
     supplied = df.filter(F.col(key_col).isNotNull())
     missing = df.filter(F.col(key_col).isNull()).drop(key_col)
-    generated = with_dense_key(missing, order_cols, key_col, start=max_key(supplied, key_col) + 1)
+    start = max_key(supplied, key_col) + 1 if start is None else start
+    generated = with_dense_key(missing, order_cols, key_col, start=start)
     return supplied.unionByName(generated.select(*df.columns))

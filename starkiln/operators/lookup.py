@@ -65,7 +65,15 @@ def split_hot_keys_join(
     limit = max_broadcast_rows(lookup) if max_rows is None else max_rows
     if lookup.count() <= limit:
         return big.join(F.broadcast(lookup), key, how)
-    hot = F.broadcast(hot_keys(big, key, hot_share).checkpoint(eager=True))
+    return join_in_two_parts(big, lookup, key, hot_keys(big, key, hot_share).checkpoint(eager=True), limit, how)
+
+
+def join_in_two_parts(
+    big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, max_rows: int | None = None, how: str = "inner"
+) -> DataFrame:
+    """The join on `key`, with the rows of the few `hot` keys kept out of the shuffle."""
+    limit = max_broadcast_rows(lookup) if max_rows is None else max_rows
+    hot = F.broadcast(hot)
     hot_part = big.join(hot, key, "left_semi").join(
         broadcast_if_small(lookup.join(hot, key, "left_semi"), limit), key, how
     )

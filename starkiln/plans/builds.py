@@ -117,6 +117,11 @@ def lenient_star(wh: Warehouse, version: str | None, staging: DataFrame) -> dict
     return out
 
 
+def require_sound(built: dict[str, DataFrame]) -> None:
+    """Refuse a built star whose keys are missing, repeated or point at nothing."""
+    checks.require_sound_keys(built["dim_customer"], built["dim_product"], built["dim_date"], built["fact_sales"])
+
+
 def _report(tables: dict[str, DataFrame]) -> DataFrame:
     return count_rows({REPORT_NAMES[name]: df for name, df in tables.items()})
 
@@ -129,6 +134,7 @@ def strict_warehouse_build(spark: SparkSession, tables_dir: str, warehouse_dir:
     wh = warehouse(spark, warehouse_dir)
     version = wh.new_version()
     built = strict_star(wh, version, _staged_columns(_staging(spark, tables_dir)))
+    require_sound(built)
     wh.publish(version)
     return _report(built)
 
@@ -172,6 +178,7 @@ def lenient_star_build(
     loaded = write_lenient_load(wh, version, delivered_lines(spark, tables_dir), max_errors)
     staging = loaded["staging"].select(*STAGING_COLUMNS)
     built = lenient_star(wh, version, staging)
+    require_sound(built)
     wh.publish(version)
     return _report({"staging": staging, "rejects": loaded["rejects"], **built})
 
@@ -190,6 +197,7 @@ def strict_star_build(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     version = wh.new_version()
     staging = write_strict_load(wh, version, delivered_lines(spark, tables_dir))
     built = strict_star(wh, version, staging)
+    require_sound(built)
     wh.publish(version)
     return built["fact_sales"]
 
@@ -200,6 +208,7 @@ def lenient_build_and_validate(spark: SparkSession, tables_dir: str, warehouse_d
     wh = warehouse(spark, warehouse_dir)
     version = wh.new_version()
     built = lenient_star(wh, version, staging)
+    require_sound(built)
     wh.publish(version)
     return checks.validation_report(
         staging, built["dim_customer"], built["dim_product"], built["dim_date"], built["fact_sales"]

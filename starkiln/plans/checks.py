@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.operators import checks
-from starkiln.plans.common import reader
+from starkiln.plans.common import reader, warehouse
+from starkiln.session import checkpoint_dir
 
 
 def _star(spark: SparkSession, tables_dir: str):
@@ -102,20 +103,27 @@ def unresolved_fact_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.unresolved_fact_revenue(read("wh_fact"), _dims(read))
 
 
-def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five warehouse checks, one row each with expected, actual and pass flag."""
-    read = reader(spark, tables_dir)
-    return checks.validation_report(
-        read("retail_txn"), read("wh_customer"), read("wh_product"), read("wh_date"), read("wh_fact")
-    )
+def validation_report(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The five warehouse checks, one row each with expected, actual and pass flag.
+
+    The report is written with `star_sample`, up to five star-join rows that
+    show the keys resolve.
+    """
+    fact, dates, customers, products = _star(spark, tables_dir)
+    report = checks.validation_report(reader(spark, tables_dir)("retail_txn"), customers, products, dates, fact)
+    wh = warehouse(spark, warehouse_dir, "validation")
+    version = wh.new_version()
+    wh.write(version, "star_sample", checks.star_sample(fact, dates, customers, products))
+    written = wh.write(version, "validation_report", report)
+    wh.publish(version)
+    return written
 
 
-def validation_report_and_sample(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The five checks, plus up to five star-join rows showing that keys resolve."""
+def hot_customer_join_split(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> DataFrame:
+    """The customer lookup with and without splitting hot ids, compared row by row."""
+    checkpoint_dir(spark)
     read = reader(spark, tables_dir)
-    fact, dates, customers, products = read("wh_fact"), read("wh_date"), read("wh_customer"), read("wh_product")
-    report = checks.validation_report(read("retail_txn"), customers, products, dates, fact)
-    return report, checks.star_sample(fact, dates, customers, products)
+    return checks.compare_split_join(read("retail_txn"), read("wh_customer"), threshold)
 
 
 def staging_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,6 +134,17 @@ def staging_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL: what each check returns, stated over the stored tables as
 # plain SQL (runs unchanged on DuckDB), used by the tests.
 
+HOT_CUSTOMER_JOIN_SPLIT_SQL = """
+WITH hot AS (
+  SELECT customer_id FROM retail_txn GROUP BY customer_id
+  HAVING customer_id IS NOT NULL AND count(*) >= 0.01 * (SELECT count(*) FROM retail_txn))
+SELECT t.customer_id, t.customer_id IN (SELECT customer_id FROM hot) AS hot, count(*) AS plain_rows, count(*) AS split_rows,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS plain_revenue, CAST(sum(total_amount) AS DECIMAL(38,2)) AS split_revenue,
+       0 AS differing_rows, true AS passed
+FROM retail_txn t JOIN wh_customer c ON t.customer_id = c.customer_id
+GROUP BY t.customer_id
+"""
+
 STAR_JOIN_SQL = """
 SELECT d.full_date, c.customer_id, p.product_category, f.total_amount
 FROM wh_fact f
@@ -233,6 +252,7 @@ FROM results
 """
 
 REFERENCE_SQL = {
+    "hot_customer_join_split": HOT_CUSTOMER_JOIN_SPLIT_SQL,
     "star_join": STAR_JOIN_SQL,
     "row_counts": ROW_COUNTS_SQL,
     "customer_distinct_check": CUSTOMER_DISTINCT_CHECK_SQL,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.dates import parse_ymd
 from starkiln.operators import conform, files
 from starkiln.operators.fences import spread
+from starkiln.operators.lookup import lookup_join
 from starkiln.plans.common import BadRecordsError, reader, warehouse
 from starkiln.schema import STAGING_COLUMNS, table_schema
 from starkiln.session import checkpoint_dir
@@ -205,6 +206,44 @@ def dedup_staging_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
     return out["staging"]
 
 
+def strict_file_intake(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Take delivered files in one by one under the strict rules, each whole or not at all.
+
+    Writes the records of loaded files to strict staging and the bad records of
+    refused files, verbatim with a reason, to `rejects`. Copies of other files
+    are skipped. Returns one row per file: what became of it, its records, the
+    bad ones and the amount staged from it.
+    """
+    lines = delivered_lines(spark, tables_dir)
+    wh = warehouse(spark, warehouse_dir)
+    version = wh.new_version()
+    checkpoint_dir(spark)
+    records = conform.classify_strict(scan_header(lines, keep_line=True)).checkpoint(eager=True)
+    counts = records.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("reject_reason").alias("bad_records"),
+        F.sum("total_amount").alias("_amount"),
+    )
+    copies = files.resent_files(lines).select("file_name", F.lit(True).alias("_copy"))
+    delivered = lines.select("file_name").distinct().join(counts, "file_name", "left").join(copies, "file_name", "left")
+    status = F.when(F.col("_copy"), "copy").when(F.col("bad_records") > 0, "refused").otherwise("loaded")
+    intake = delivered.select(
+        "file_name",
+        status.alias("status"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("bad_records", F.lit(0)).cast("bigint").alias("bad_records"),
+        F.coalesce(F.when(status == "loaded", F.col("_amount")), F.lit(0)).cast("decimal(38,2)").alias("staged_amount"),
+    )
+    intake = wh.write(version, "file_intake", intake)
+    loaded, refused = (intake.filter(F.col("status") == s).select("file_name") for s in ("loaded", "refused"))
+    staged = lookup_join(records, loaded, "file_name", "left_semi")
+    wh.write(version, "staging", staged, schema=table_schema("strict", "staging"))
+    bad = lookup_join(records.filter(F.col("reject_reason").isNotNull()), refused, "file_name", "left_semi")
+    wh.write(version, "rejects", bad.select("file_name", "line_no", "raw_line", "reject_reason"))
+    wh.publish(version)
+    return intake
+
+
 __all__ = [
     "csv_scan_header",
     "csv_scan_positional",
@@ -219,6 +258,7 @@ __all__ = [
     "staging_conform_lenient",
     "staging_conform_strict",
     "staging_rejects",
+    "strict_file_intake",
     "strict_staging_load",
 ]
 

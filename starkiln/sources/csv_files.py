@@ -24,7 +24,8 @@ _POSITION_BITS = 33
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every line of the CSV files at `path` (a file, folder or glob)."""
     position_mask = (1 << _POSITION_BITS) - 1
-    raw = spark.read.text(path).select(
+    # Lines end at \n alone, so a CRLF file keeps its \r for the scanners to remove.
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

@@ -120,20 +120,21 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_header(lines: DataFrame) -> DataFrame:
+def scan_header(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Bind the fields of every data record to its file's header names.
 
     Line 1 of each file is the header; every later line that is not empty is
     a record. Columns: file_name, line_no, the nine staging columns as text
     (NULL when empty or past the record's last field), and `complete`, false
     when the record has fewer fields than its header or an unclosed quote.
-    Leading blanks are kept.
+    Leading blanks are kept. With `keep_line`, `raw_line` holds the record's text.
     """
     records = lines.select("file_name", "line_no", clean_line(lines).alias("_text")).filter(
         (F.col("line_no") > 1) & (F.col("_text") != "")
     )
     values, quote_ok = split_line(F.col("_text"), drop_leading_blanks=False)
-    raw = records.select("file_name", "line_no", values.alias("_fields"), quote_ok.alias("_quote_ok"))
+    source = ["file_name", "line_no"] + (["raw_line"] if keep_line else [])
+    raw = records.withColumn("raw_line", F.col("_text")).select(*source, values.alias("_fields"), quote_ok.alias("_quote_ok"))
 
     # One header row per file, materialised once: the size check and the join
     # both read it, and computing it means reading every line.
@@ -150,5 +151,5 @@ def scan_header(lines: DataFrame) -> DataFrame:
         F.col("_quote_ok") & (F.size("_fields") >= F.col("header_fields")), F.lit(False)
     )
     return bound.select(
-        "file_name", "line_no", *[field(c) for c in STAGING_COLUMNS], complete.alias("complete")
+        *source, *[field(c) for c in STAGING_COLUMNS], complete.alias("complete")
     )
