@@ -65,8 +65,11 @@ def landed_stream(spark: SparkSession, landing_dir: str, schema: StructType, fil
     )
 
 
-def _run(stream: DataFrame, process, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.queryName(name).foreachBatch(process).option("checkpointLocation", checkpoint)
+def _run(
+    stream: DataFrame, process, checkpoint: str, name: str, available_now: bool, output_mode: str = "append"
+) -> StreamingQuery:
+    writer = stream.writeStream.queryName(name).outputMode(output_mode).foreachBatch(process)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -243,53 +246,38 @@ def start_transaction_dedup(
     """Pass staged rows on, keeping only the first arrival of each transaction id.
 
     The first arrival is the earliest loaded_at, then the smallest
-    source_file, then the other columns in table order (NULLs first). Each
-    id's "seen" flag lives in the streaming state store, keyed by id, so a
-    batch looks up only its own ids however long the stream has run; rows
-    with a NULL id skip the stateful step and all pass. Output goes to a
-    Parquet file sink, whose commit log makes it exactly once across restarts.
+    source_file, then the other columns in table order (NULLs first). The
+    state store holds each id with its first row and the times of the first and
+    last micro-batch that met it. These times differ for ids seen before, so a
+    batch passes on just its new ids and looks up only its own, however long
+    the stream has run. Spark logs a batch's time with its offsets, so a
+    replayed batch decides alike and rewrites its own rows. Rows with a NULL id
+    skip the stateful step and all pass.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    order, columns = list(_TIE_ORDER), list(TXN_COLUMNS)
-
-    def first_arrival(key, frames, state):
-        # Defined here so it travels to executors by value with its two lists.
-        # The id's rows arrive in Arrow-sized chunks; a running minimum keeps
-        # memory at one chunk however many copies the id has.
-        import pandas as pd
-
-        if state.exists:
-            return
-        best = None
-        for frame in frames:
-            candidates = frame if best is None else pd.concat([best, frame], ignore_index=True)
-            best = candidates.sort_values(order, na_position="first", kind="mergesort").head(1)
-        if best is not None:
-            state.update((True,))
-            yield best[columns]
-
+    ledger = BatchLedger(spark, out_dir)
     stream = landed_stream(spark, landing_dir, TXN_SCHEMA, files_per_batch)
-    firsts = (
+    seen = (
         stream.filter(F.col("transaction_id").isNotNull())
+        .withColumn("_batch_time", F.current_timestamp())
         .groupBy("transaction_id")
-        .applyInPandasWithState(first_arrival, TXN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    )
-    passed = firsts.unionByName(stream.filter(F.col("transaction_id").isNull()))
-    writer = (
-        passed.writeStream.queryName("transaction_dedup")
-        .format("parquet")
-        .option("path", f"{out_dir}/rows")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .outputMode("append")
+        .agg(
+            F.min(F.struct(*_TIE_ORDER)).alias("_first"),
+            F.min("_batch_time").alias("_met_first"),
+            F.max("_batch_time").alias("_met_last"),
+        )
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    firsts = seen.filter(F.col("_met_first") == F.col("_met_last")).select(*[F.col(f"_first.{c}").alias(c) for c in TXN_COLUMNS])
+    passed = firsts.unionByName(stream.filter(F.col("transaction_id").isNull()).select(*TXN_COLUMNS))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ledger.write("rows", batch_id, batch)
+
+    return _run(passed, process, f"{out_dir}/_checkpoint", "transaction_dedup", available_now, output_mode="update")
 
 
 def deduplicated_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Committed output of the dedup stream (the file sink's log lists its files)."""
-    return spark.read.schema(TXN_SCHEMA).parquet(f"{out_dir}/rows")
+    """The rows passed on so far."""
+    return BatchLedger(spark, out_dir).read("rows", TXN_SCHEMA)
 
 
 # Staged transactions -> lenient star schema ----------------------------------------
