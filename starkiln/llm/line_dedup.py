@@ -6,7 +6,9 @@ that contain a line is the number of its pages with that line over all its
 pages. Lines whose share exceeds a ratio are dropped from that site's pages.
 
 Lines are compared without surrounding blanks, by a 64-bit hash. A line that
-repeats inside one page counts once. Empty lines are never boilerplate, and a
+repeats inside one page counts once, and so does a line that repeats in copies
+and near copies of one page: they are one page in both counts. Otherwise the
+whole text of a page with many copies would pass for boilerplate. Empty lines are never boilerplate, and a
 line needs a minimum number of pages, so that sites of one or two pages keep
 their text. Null sites form a site of their own; null texts stay null.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.llm.shingle_join import similar_documents
 from starkiln.operators.lookup import lookup_join
 
 MAX_RATIO = 0.05
@@ -30,6 +33,12 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _copies(docs: DataFrame, text_col: str) -> DataFrame:
+    """(page, original): near copies and the page they count as, both by the hashes of their texts."""
+    groups = similar_documents(docs.select(F.xxhash64(text_col).alias("page"), F.col(text_col).alias("text")), "page", "text")
+    return groups.filter(F.col("page") != F.col("component_id")).select("page", F.col("component_id").alias("original")).distinct()
+
+
 def boilerplate_lines(
     docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -41,8 +50,10 @@ def boilerplate_lines(
     filled = F.filter(_lines(text_col), lambda line: F.trim(line) != "")
     distinct = F.array_distinct(F.transform(filled, _key))
     # A row without lines keeps its page in the site's total (line is null there).
-    seen = docs.select(F.col(site_col).alias("site"), F.explode_outer(F.concat(F.array(F.lit(None).cast("bigint")), F.coalesce(distinct, F.array()))).alias("line"))
-    pages = seen.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
+    entries = F.concat(F.array(F.lit(None).cast("bigint")), F.coalesce(distinct, F.array()))
+    seen = docs.select(F.col(site_col).alias("site"), F.xxhash64(text_col).alias("page"), F.explode_outer(entries).alias("line")).distinct()
+    seen = lookup_join(seen, _copies(docs, text_col).checkpoint(eager=True), "page", how="left")
+    pages = seen.select("site", "line", F.coalesce("original", "page").alias("page")).distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
     frequent = pages.filter((F.col("pages") >= min_pages) | F.col("line").isNull())
     # The null entry of a site counts all its pages; it is joined back to the lines.
     frequent = frequent.checkpoint(eager=True)

@@ -108,6 +108,19 @@ def test_boilerplate_is_judged_by_site(spark):
     assert found[11].text == rows[11][2] and found[99].text is None
 
 
+def test_one_page_of_many_copies_keeps_its_lines(spark):
+    own = [sentence(100 + i, 60).replace(" ", "\n", 3) for i in range(40)]
+    copied = sentence(99, 200).replace(" ", "\n", 3)
+    copies = [copied if i % 2 else f"{copied} end{i}" for i in range(20)]  # a third of the source, half of them near copies
+    rows = [(i, None, "s", f"{text}\nhome | about", 0) for i, text in enumerate(own + copies)]
+    table = spark.createDataFrame(rows, "doc_id bigint, lang string, source string, text string, n_chars bigint")
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(table).collect()}
+    assert found == dict(enumerate(own + copies))
+    lines_dropped = corpus_pipeline.drop_repeated_lines(spark, table, "").checkpoint()
+    kept = {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_each_group(spark, lines_dropped, "").collect()}
+    assert kept == dict(enumerate(own + copies[:1]))
+
+
 def test_line_dedup_of_odd_and_empty_tables(docs, nothing):
     assert line_dedup.drop_boilerplate(docs).count() == len(ODD_TEXTS)
     assert line_dedup.drop_boilerplate(nothing).count() == 0
