@@ -56,7 +56,7 @@ def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 8) ->
 
 
 def drop_site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the lines that stand on a large share of their source's pages."""
+    """Documents without the lines that stand on many of their source's pages."""
     checkpoint_dir(spark)
     return line_dedup.drop_boilerplate(read_table(spark, tables_dir, "documents"))
 

@@ -1,7 +1,7 @@
 """Removal of boilerplate lines by their frequency on their own site.
 
-A navigation bar or footer stands on a large part of a site's pages, while the
-same words on another site may be content. For every site, the share of pages
+A navigation bar or footer stands on many of a site's pages, be it only those of
+one section, while the same words on another site may be content. For every site, the share of pages
 that contain a line is the number of its pages with that line over all its
 pages. Lines whose share exceeds a ratio are dropped from that site's pages.
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starkiln.llm.shingle_join import similar_documents
 from starkiln.operators.lookup import lookup_join
 
-MAX_RATIO = 0.05
+MAX_RATIO = 0.002  # a large site has many sections, each with lines of its own
 MIN_PAGES = 4
 
 
@@ -80,7 +80,9 @@ def drop_boilerplate(
     pages = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("page"), F.col(site_col).alias("page_site"))
     joined = lookup_join(pages, found, F.col("page_site").eqNullSafe(F.col("site")), how="left")
     lines = _lines(f"page.{text_col}")
-    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("lines", _key(line)))
+    # A site can have thousands of such lines: they are searched once a page, not once a line.
+    found_here = F.array_intersect(F.transform(lines, _key), F.col("lines"))
+    kept = F.transform(F.array(found_here), lambda bad: F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains(bad, _key(line))))[0]
     marked = joined.select("page", F.when(F.col("lines").isNotNull(), kept).alias("kept"))
     text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col(f"page.{text_col}"))
     return marked.select(

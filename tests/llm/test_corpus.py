@@ -108,6 +108,13 @@ def test_boilerplate_is_judged_by_site(spark):
     assert found[11].text == rows[11][2] and found[99].text is None
 
 
+def test_lines_of_a_small_section_are_boilerplate(spark):
+    footer = lambda i: "\nshared footer" if i < 6 else "\nsaid thrice" if i < 9 else ""
+    table = spark.createDataFrame([(i, "s", sentence(200 + i, 20) + footer(i)) for i in range(600)], "doc_id int, source string, text string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(table).collect()}
+    assert found == {i: sentence(200 + i, 20) + ("" if i < 6 else footer(i)) for i in range(600)}
+
+
 def test_one_page_of_many_copies_keeps_its_lines(spark):
     own = [sentence(100 + i, 60).replace(" ", "\n", 3) for i in range(40)]
     copied = sentence(99, 200).replace(" ", "\n", 3)
