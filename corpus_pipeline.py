@@ -35,10 +35,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
-    groups = shingle_join.similar_documents(docs, width=5, percent=80)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").checkpoint(eager=True)
-    return lookup_join(docs, copies, "doc_id", how="left_anti")
+    """One document, that of the smallest id, of each group of near copies.
+
+    Rows are told apart by a number of their own, as ids can repeat or be null.
+    It is written with them: numbers given anew at each reading could differ.
+    """
+    checkpoint_dir(spark)
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = shingle_join.similar_documents(numbered, "_row", width=5, percent=80)
+    copies = groups.filter(F.col("_row") != F.col("component_id")).select("_row", "component_id").checkpoint(eager=True)
+    members = copies.unionByName(copies.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    members = lookup_join(numbered.select("_row", "doc_id"), members, "_row").checkpoint(eager=True)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    removed = lookup_join(members.select("_row"), kept, "_row", how="left_anti").checkpoint(eager=True)
+    return lookup_join(numbered, removed, "_row", how="left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -167,6 +167,14 @@ def test_similar_documents_of_many_close_copies_in_blocks(spark):
         assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = {name: sentence(300 + i, 60) for i, name in enumerate("abcd")}
+    rows = [(5, "a"), (5, "a"), (None, "b"), (None, "b"), (3, "b"), (4, "c"), (9, "c"), (9, "d")]
+    table = spark.createDataFrame([(i, texts[name]) for i, name in rows], "doc_id bigint, text string")
+    found = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted((i, texts[name]) for i, name in [(5, "a"), (3, "b"), (4, "c"), (9, "d")])
+
+
 def test_connected_components_of_chains(spark):
     edges = spark.range(0, 300).filter("id % 50 != 49").selectExpr("id AS a", "id + 1 AS b").repartition(16)
     found = components.connected_components(edges).collect()
