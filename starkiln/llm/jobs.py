@@ -18,6 +18,7 @@ from starkiln.llm import (
     line_dedup,
     pii,
     quality,
+    quality_rules,
     scoring,
     sharding,
     shingle_join,
@@ -121,5 +122,17 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pii.find_personal_data(read_table(spark, tables_dir, "documents"))
 
 
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by quality rules whose cutoffs are set on the labelled ones, per language."""
+    checkpoint_dir(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    measured = quality_rules.measure_texts(docs).checkpoint(eager=True)
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    cutoffs = quality_rules.fit_cutoffs(measured.join(labels, "doc_id")).checkpoint(eager=True)
+    return quality_rules.apply_rules(measured, cutoffs).drop("lang", "n_lines", "n_marks", "n_capitals").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules"
+    )
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -6,7 +6,8 @@ the start of every text, so that words and hashes of thousands of texts come
 from a few array operations. Nothing is shortened: a text longer than a run
 forms a run of its own.
 
-Words are runs of bytes other than 0x20 and 0x09 to 0x0D; A-Z count as a-z.
+Words are runs of bytes other than 0x20 and 0x09 to 0x0D; A-Z count as a-z
+unless told otherwise.
 """
 
 from __future__ import annotations
@@ -58,11 +59,12 @@ def text_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES) ->
         first = last
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """A fixed random 64-bit value per byte, the same for A-Z as for a-z."""
+@lru_cache(maxsize=2)
+def _byte_values(fold_case: bool) -> np.ndarray:
+    """A fixed random 64-bit value per byte; with `fold_case`, the same for A-Z as for a-z."""
     values = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -106,7 +108,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(run: TextRun) -> Words:
+def words(run: TextRun, fold_case: bool = True) -> Words:
     data = run.data
     inside = np.empty(len(data) + 1, bool)
     inside[-1] = False
@@ -121,7 +123,7 @@ def words(run: TextRun) -> Words:
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     if len(starts):
         with np.errstate(over="ignore"):
-            terms = _byte_values()[data] * _powers.upto(len(data))
+            terms = _byte_values(fold_case)[data] * _powers.upto(len(data))
             bounds = np.stack([starts, ends], axis=1).ravel()
             if bounds[-1] == len(data):
                 bounds = bounds[:-1]
