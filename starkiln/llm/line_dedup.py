@@ -1,16 +1,18 @@
 """Removal of boilerplate lines by their frequency on their own site.
 
 A navigation bar or footer stands on many of a site's pages, be it only those of
-one section, while the same words on another site may be content. For every site, the share of pages
-that contain a line is the number of its pages with that line over all its
-pages. Lines whose share exceeds a ratio are dropped from that site's pages.
+one section, while the same words on another site may be content. For every
+site, the share of pages that contain a line is the number of its pages with
+that line over all its pages. Lines whose share exceeds a ratio are dropped from
+that site's pages.
 
 Lines are compared without surrounding blanks, by a 64-bit hash. A line that
 repeats inside one page counts once, and so does a line that repeats in copies
 and near copies of one page: they are one page in both counts. Otherwise the
-whole text of a page with many copies would pass for boilerplate. Empty lines are never boilerplate, and a
-line needs a minimum number of pages, so that sites of one or two pages keep
-their text. Null sites form a site of their own; null texts stay null.
+whole text of a page with many copies would pass for boilerplate. Empty lines
+are never boilerplate. A line needs a minimum number of pages, so that sites of
+one or two pages keep their text; on sites below `min_pages / max_ratio` pages
+(2,000 by default) this minimum alone decides. Null sites form a site of their own; null texts stay null.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.llm.shingle_join import similar_documents
-from starkiln.operators.lookup import lookup_join
+from starkiln.operators.lookup import lookup_join, max_broadcast_rows
 
 MAX_RATIO = 0.002  # a large site has many sections, each with lines of its own
 MIN_PAGES = 4
@@ -78,7 +80,9 @@ def drop_boilerplate(
     found = boilerplate_lines(docs, site_col, text_col, max_ratio, min_pages).checkpoint(eager=True)
     # Inside a struct, the documents' columns can't clash with those of the join.
     pages = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("page"), F.col(site_col).alias("page_site"))
-    joined = lookup_join(pages, found, F.col("page_site").eqNullSafe(F.col("site")), how="left")
+    # A row of `found` can hold many lines, so these are counted to decide on a broadcast.
+    n_lines = found.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
+    joined = lookup_join(pages, found, F.col("page_site").eqNullSafe(F.col("site")), how="left", max_rows=None if n_lines <= max_broadcast_rows(found) else 0)
     lines = _lines(f"page.{text_col}")
     # A site can have thousands of such lines: they are searched once a page, not once a line.
     found_here = F.array_intersect(F.transform(lines, _key), F.col("lines"))

@@ -4,8 +4,8 @@ A document is the set of its distinct n-grams of words. Two documents link
 when their sets' similarity reaches a threshold. The result names, for every
 document, the group it reaches by links.
 
-1. Equal sets count as one. Tasks send every n-gram's hash to a bucket, where
-   n-grams of a single set are recognised. No link can rest on them: a set
+1. Equal sets count as one, known by a hash of the set. Tasks send every
+   n-gram's hash to a bucket, where n-grams of a single set are recognised. No link can rest on them: a set
    whose share of such n-grams is too large links with nothing and is done.
 2. The others are indexed by their rarest shared n-grams. Linked sets have one
    of these in common, so sets that are joined through common index entries
@@ -21,7 +21,8 @@ document, the group it reaches by links.
 
 Documents without words have no n-grams and link with nothing; those with
 fewer words than an n-gram have one, their whole sequence. Rows with a null id
-are returned with a null group. N-grams and sets are compared by 64-bit hashes.
+are returned with a null group; rows that share an id are judged each by its own
+text. N-grams and sets are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -34,15 +35,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.llm.buckets import bucket_count, by_bucket, joined, packed_rows
-from starkiln.llm.components import connected_components, connected_groups
+from starkiln.llm.components import connected_groups
 from starkiln.llm.texts import TextRun, mix, text_runs, words
-from starkiln.operators.lookup import lookup_join
+from starkiln.operators.lookup import lookup_join, split_hot_keys_join
 from starkiln.session import checkpoint_dir
 
 BLOCK_SETS = 3000
+BUCKETS_PER_PARTITION = 8  # a task works through its share of the n-grams in so many parts
 _PARTS = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("first", pa.binary()), ("second", pa.binary()), ("third", pa.binary())])
 _PARTS_DDL = "bucket int, kind int, first binary, second binary, third binary"
-_DOCUMENTS, _GRAMS = 1, 2
+_DOCUMENTS, _GRAMS, _SIZES = 1, 2, 3
 
 
 def shingle_sets(run: TextRun, width: int) -> list[np.ndarray]:
@@ -71,7 +73,10 @@ def _set_name(grams: np.ndarray) -> np.uint64:
 
 
 def _spread_grams(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Packed rows: documents (id, set name, set size) and n-grams (set names, counts, hashes)."""
+    """Packed rows: documents (ids, set names, set sizes), n-grams (set names, counts, hashes) and sets (names, sizes).
+
+    Documents go to buckets by their ids, so that a set with many copies fills none.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,9 +86,10 @@ def _spread_grams(docs: DataFrame, width: int, buckets: int) -> DataFrame:
                 names = np.array([_set_name(s) if len(s) else 0 for s in sets], np.uint64)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 run_ids = ids[run.first : run.first + len(run)]
-                rows = [(b, _DOCUMENTS, run_ids[at], names[at], sizes[at]) for b, at in by_bucket(names, buckets)]
+                rows = [(b, _DOCUMENTS, run_ids[at], names[at], sizes[at]) for b, at in by_bucket(mix(run_ids.astype(np.uint64)), buckets)]
                 _, own = np.unique(names, return_index=True)
                 own = own[sizes[own] > 0]
+                rows += [(b, _SIZES, names[own[at]], sizes[own[at]], b"") for b, at in by_bucket(names[own], buckets)]
                 grams = np.concatenate([np.zeros(0, np.uint64), *[sets[i] for i in own]])
                 owner = np.repeat(np.arange(len(own)), sizes[own])
                 for b, at in by_bucket(grams, buckets):
@@ -109,44 +115,44 @@ def _keep_shared(buckets: int):
         kept = np.zeros(len(names), bool)
         kept[first] = True
         grams, owners = grams[np.repeat(kept, counts)], np.repeat(names[kept], counts[kept])
-        _, at, sets = np.unique(grams, return_inverse=True, return_counts=True)
-        common = sets[at] > 1
-        grams, owners, sets = grams[common], owners[common], sets[at][common].astype(np.int32)
+        order = np.argsort(grams)
+        grams = grams[order]
+        edges = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1], [True]))) if len(grams) else np.zeros(1, np.int64)
+        sets = np.repeat(np.diff(edges), np.diff(edges)).astype(np.int32)
+        common = sets > 1
+        grams, owners, sets = grams[common], owners[order[common]], sets[common]
         rows = [(b, _GRAMS, owners[x], sets[x], grams[x]) for b, x in by_bucket(owners, buckets)]
-        return pa.concat_tables([pa.Table.from_batches([packed_rows(rows, _PARTS)]), _pick(table, _DOCUMENTS).cast(_PARTS)])
+        others = table.filter(pa.array(table["kind"].to_numpy() != _GRAMS))
+        return pa.concat_tables([pa.Table.from_batches([packed_rows(rows, _PARTS)]), others.cast(_PARTS)])
 
     return keep
 
 
-_SETS = pa.schema(
-    [("id", pa.int64()), ("n_shingles", pa.int64()), ("representative", pa.int64()), ("shared", pa.binary()), ("index", pa.list_(pa.int64()))]
-)
-_SETS_DDL = "id bigint, n_shingles bigint, representative bigint, shared binary, index array<bigint>"
+_SETS = pa.schema([("id", pa.int64()), ("name", pa.int64()), ("n_shingles", pa.int64()), ("shared", pa.binary()), ("index", pa.list_(pa.int64()))])
+_SETS_DDL = "id bigint, name bigint, n_shingles bigint, shared binary, index array<bigint>"
 
 
 def _assemble(percent: int):
-    """Per document its set's smallest id; per set that may link, its shared n-grams and index entries."""
+    """Per document its set's name and size; per set that may link, its shared n-grams and index entries."""
 
     def assemble(table: pa.Table) -> pa.Table:
-        docs, part = _pick(table, _DOCUMENTS), _pick(table, _GRAMS)
-        ids, names, sizes = joined(docs["first"], np.int64), joined(docs["second"], np.uint64), joined(docs["third"], np.int64)
-        order = np.lexsort((ids, names))
-        sets, first, at = np.unique(names[order], return_index=True, return_inverse=True)
-        smallest, set_sizes = ids[order][first], sizes[order][first]
-        representative = np.where(sizes[order] > 0, smallest[at], ids[order])
+        docs, known, part = _pick(table, _DOCUMENTS), _pick(table, _SIZES), _pick(table, _GRAMS)
+        ids, names, sizes = joined(docs["first"], np.int64), joined(docs["second"], np.int64), joined(docs["third"], np.int64)
+        sets, first = np.unique(joined(known["first"], np.uint64), return_index=True)
+        set_sizes = joined(known["second"], np.int64)[first]
         owners, spread, grams = joined(part["first"], np.uint64), joined(part["second"], np.int32), joined(part["third"], np.uint64)
-        order2 = np.lexsort((grams, spread, owners))
-        owners, grams = owners[order2], grams[order2]
+        order = np.lexsort((grams, spread, owners))
+        owners, grams = owners[order], grams[order]
         edges = np.searchsorted(owners, sets), np.searchsorted(owners, sets, "right")
         rows = {name: [] for name in _SETS.names}
         for k in np.flatnonzero((edges[1] - edges[0]) * 100 >= np.maximum(set_sizes * percent, 1)).tolist():
             mine, n = grams[edges[0][k] : edges[1][k]], int(set_sizes[k])
             # Rarest first: n-grams of this set alone come before the shared ones.
             entries = n - -(-n * percent // 100) + 1 - (n - len(mine))
-            for name, value in zip(_SETS.names, (None, n, int(smallest[k]), np.sort(mine).tobytes(), mine[:entries].view(np.int64))):
+            for name, value in zip(_SETS.names, (None, sets[k].astype(np.int64), n, np.sort(mine).tobytes(), mine[:entries].view(np.int64))):
                 rows[name].append(value)
         live = pa.table([pa.array(rows[f.name], f.type) for f in _SETS], schema=_SETS)
-        plain = [pa.array(ids[order]), pa.array(sizes[order]), pa.array(representative), pa.nulls(len(ids), pa.binary()), pa.nulls(len(ids), pa.list_(pa.int64()))]
+        plain = [pa.array(ids), pa.array(names), pa.array(sizes), pa.nulls(len(ids), pa.binary()), pa.nulls(len(ids), pa.list_(pa.int64()))]
         return pa.concat_tables([pa.table(plain, schema=_SETS), live])
 
     return assemble
@@ -205,14 +211,15 @@ def join_region(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], perc
 
 def _links(live: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """(a, b): enough links between sets to connect all linked ones."""
-    # Index entries are nodes beside the sets; their numbers are made negative.
-    entries = live.select(F.col("representative").alias("a"), F.explode("index").alias("entry"))
-    regions = connected_groups(entries.select("a", (-F.abs(F.shiftright("entry", 1)) - 2).alias("b")))
-    regions = regions.select(F.col("node").alias("representative"), F.col("component").alias("region"))
-    sets = lookup_join(live.select("representative", "n_shingles", "shared"), regions, "representative").checkpoint(eager=True)
+    # Index entries are nodes beside the sets: sets have even numbers and entries odd ones.
+    node = F.col("name").bitwiseAND(F.lit(-2))
+    entries = live.select(node.alias("a"), F.explode("index").alias("entry"))
+    regions = connected_groups(entries.select("a", F.col("entry").bitwiseOR(F.lit(1)).alias("b")))
+    regions = regions.select(F.col("node").alias("_node"), F.col("component").alias("region"))
+    sets = lookup_join(live.select("name", "n_shingles", "shared", node.alias("_node")), regions, "_node").drop("_node").checkpoint(eager=True)
     sizes = sets.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("blocks"), F.count(F.lit(1)).alias("_sets"))
     sized = lookup_join(sets, sizes.filter("_sets > 1").drop("_sets"), "region")
-    block = F.pmod(F.xxhash64("representative"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
     tasks = sized.withColumn("block", block).withColumn("other", F.explode(others))
     tasks = tasks.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -222,14 +229,14 @@ def _links(live: DataFrame, percent: int, block_sets: int) -> DataFrame:
     def join(table: pa.Table) -> pa.Table:
         order = np.argsort(table["key"].to_numpy(), kind="stable")
         keys = table["key"].to_numpy()[order]
-        ids, sizes, shared = table["representative"].to_numpy()[order], table["n_shingles"].to_numpy()[order], table["shared"].take(pa.array(order))
+        ids, sizes, shared = table["name"].to_numpy()[order], table["n_shingles"].to_numpy()[order], table["shared"].take(pa.array(order))
         links = []
         for part in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(keys)) + 1):
             grams = [np.frombuffer(shared[int(i)].as_py(), np.uint64) for i in part]
             links += join_region(ids[part], sizes[part], grams, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    tasks = tasks.select(F.pmod(key, F.lit(n_tasks)).alias("task"), key.alias("key"), "representative", "n_shingles", "shared")
+    tasks = tasks.select(F.pmod(key, F.lit(n_tasks)).alias("task"), key.alias("key"), "name", "n_shingles", "shared")
     return tasks.groupBy("task").applyInArrow(join, "a bigint, b bigint")
 
 
@@ -242,14 +249,17 @@ def similar_documents(
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    buckets = bucket_count(spark)
+    buckets = BUCKETS_PER_PARTITION * bucket_count(spark)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     parts = _spread_grams(rows.filter("id IS NOT NULL"), width, buckets)
     parts = parts.groupBy("bucket").applyInArrow(_keep_shared(buckets), _PARTS_DDL)
     sets = parts.groupBy("bucket").applyInArrow(_assemble(percent), _SETS_DDL).checkpoint(eager=True)
-    links = _links(sets.filter("shared IS NOT NULL"), percent, block_sets)
-    groups = connected_components(links).select(F.col("node").alias("representative"), "component")
-    found = lookup_join(sets.filter("id IS NOT NULL").select("id", "n_shingles", "representative"), groups, "representative", how="left")
-    found = found.select("id", "n_shingles", F.coalesce("component", "representative").alias("component_id"))
+    linked = connected_groups(_links(sets.filter("shared IS NOT NULL"), percent, block_sets))
+    named = split_hot_keys_join(sets.filter("id IS NOT NULL").select("id", "name", "n_shingles"), linked.withColumnRenamed("node", "name"), "name", how="left")
+    named = named.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "name")).alias("group")).checkpoint(eager=True)
+    smallest = named.filter("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("smallest"), F.max("id").alias("_largest"))
+    smallest = smallest.filter("smallest < _largest").drop("_largest").checkpoint(eager=True)
+    found = split_hot_keys_join(named, smallest, "group", how="left")
+    found = found.select("id", "n_shingles", F.coalesce("smallest", "id").alias("component_id"))
     unnamed = rows.filter("id IS NULL").select("id", F.lit(None).cast("bigint").alias("n_shingles"), F.lit(None).cast("bigint").alias("component_id"))
     return found.unionByName(unnamed).withColumnRenamed("id", id_col)
