@@ -254,7 +254,9 @@ def similar_documents(
     parts = _spread_grams(rows.filter("id IS NOT NULL"), width, buckets)
     parts = parts.groupBy("bucket").applyInArrow(_keep_shared(buckets), _PARTS_DDL)
     sets = parts.groupBy("bucket").applyInArrow(_assemble(percent), _SETS_DDL).checkpoint(eager=True)
-    linked = connected_groups(_links(sets.filter("shared IS NOT NULL"), percent, block_sets))
+    # Stored first: joining and grouping links in one stage would take two Python workers a task.
+    links = _links(sets.filter("shared IS NOT NULL"), percent, block_sets).checkpoint(eager=True)
+    linked = connected_groups(links)
     named = split_hot_keys_join(sets.filter("id IS NOT NULL").select("id", "name", "n_shingles"), linked.withColumnRenamed("node", "name"), "name", how="left")
     named = named.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "name")).alias("group")).checkpoint(eager=True)
     smallest = named.filter("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("smallest"), F.max("id").alias("_largest"))
