@@ -160,8 +160,16 @@ def star_join(fact: DataFrame, dates: DataFrame, customers: DataFrame, products:
 
 
 def star_sample(fact: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
-    """Up to n star-join rows as a quick sign that keys resolve (which rows is open)."""
-    return star_join(fact, dates, customers, products).limit(n)
+    """Up to n star-join rows as a quick sign that keys resolve (which rows is open).
+
+    A few facts are looked up first; only if they don't give n rows is the
+    whole fact joined.
+    """
+    few = F.broadcast(fact.filter(~any_key_null()).select("date_key", "customer_key", "product_key", "total_amount").limit(100 * n))
+    joined = dates.join(few, "date_key").join(products, "product_key")
+    joined = customers.join(F.broadcast(joined), "customer_key").select("full_date", "customer_id", "product_category", "total_amount")
+    found = joined.limit(n).checkpoint(eager=True)
+    return found if found.count() == n else star_join(fact, dates, customers, products).limit(n)
 
 
 def validation_report(staging: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame, fact: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import decimal
 import os
 from collections import Counter
 
-TABLES = ["pos_lines", "retail_txn", "wh_customer", "wh_product", "wh_date", "wh_fact"]
+TABLES = ["pos_lines", "pos_reexports", "txn_changes", "retail_txn", "wh_customer", "wh_product", "wh_date", "wh_fact"]
 
 
 def duck(tables_dir: str):

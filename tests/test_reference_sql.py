@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from starkiln.plans import builds, checks, loads, reports
+from starkiln.plans import analysis, builds, checks, loads, reports
 from tests.conftest import data_root
 from tests.support import assert_same_rows, duck
 
@@ -14,6 +14,7 @@ CASES = (
     [(reports, name) for name in reports.REFERENCE_SQL]
     + [(checks, name) for name in checks.REFERENCE_SQL]
     + [(builds, name) for name in builds.REFERENCE_SQL]
+    + [(analysis, name) for name in analysis.REFERENCE_SQL]
 )
 
 
