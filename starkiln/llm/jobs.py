@@ -63,16 +63,17 @@ def drop_site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every page URL by rules and by its host's labelled pages.
+    """Judge every page URL by rules and by the pages seen on its host.
 
-    A page counts as bad when the label with its id says low quality or toxic.
+    A page counts as bad when its visible text has too few words or repeats too
+    many of them (see `quality_rules`), so every outcome belongs to its page.
     """
     checkpoint_dir(spark)
-    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
-        F.max(F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(0)).alias("bad")
-    )
-    outcomes = pages.join(labels, pages.page_id == labels.doc_id).select(url_filter.split_url(F.col("url"))[0].alias("host"), "bad")
+    table = read_table(spark, tables_dir, "pages")
+    pages = table.select("page_id", "url")
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    seen = quality_rules.measure_texts(table.select(url_filter.split_url(F.col("url"))[0].alias("host"), text.alias("text")))
+    outcomes = seen.select("host", quality_rules.fixed_limits_failed().cast("int").alias("bad")).checkpoint(eager=True)
     return url_filter.judge_urls(pages, outcomes, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound"
     )

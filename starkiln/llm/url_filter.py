@@ -89,11 +89,12 @@ def _shrink(level: DataFrame, prior: Column) -> DataFrame:
 def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
     """Beta posteriors per host, domain and suffix, and overall, from (host, bad) rows.
 
-    `bad` is 1 for a bad page and 0 for a good one; rows with a null are left out.
+    `bad` is 1 for a bad page and 0 for a good one; rows with a null or without
+    a host are left out.
     """
     domain, suffix = host_levels(F.col("host"))
     hosts = (
-        outcomes.filter(F.col("bad").isNotNull() & F.col("host").isNotNull())
+        outcomes.filter(F.col("bad").isNotNull() & (F.col("host") != ""))
         .groupBy("host")
         .agg(F.sum("bad").cast("double").alias("bad"), F.count(F.lit(1)).cast("double").alias("n"))
         .select("host", domain.alias("domain"), suffix.alias("suffix"), "bad", "n")
