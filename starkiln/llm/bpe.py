@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 512  # mean length of a chunk
 WINDOW = 16  # bytes that decide on a cut
-CACHED_CHUNKS = 20_000
-CACHED_PIECES = 400_000
+CACHED_CHUNKS = 10_000
+CACHED_PIECES = 200_000
 # The split pattern of byte-level BPE vocabularies of this kind.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SAFE = re.compile(r" (?=\S)")
