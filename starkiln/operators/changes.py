@@ -35,10 +35,29 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The change that counts for each transaction id, its date parsed."""
     valid = changes.filter(change_problem().isNull()).withColumn("transaction_date", parse_ymd(F.col("transaction_date")))
+    return highest_revisions(valid)
+
+
+def highest_revisions(valid: DataFrame) -> DataFrame:
+    """The valid change with the highest revision of each transaction id."""
     best = valid.groupBy("transaction_id").agg(F.max_by(F.struct(*valid.columns), "revision").alias("c"))
     return best.select("c.*")
 
 
+def replaced_sales(sold: DataFrame, latest: DataFrame) -> DataFrame:
+    """What changes add to plain daily totals: (transaction_date, sales, revenue), signed.
+
+    `sold` holds totals per transaction id and date, `latest` one change per id.
+    Totals of changed transactions are taken off; each correction of a
+    transaction that was sold adds one sale on its own date.
+    """
+    changed = lookup_join(sold, latest.select("transaction_id"), "transaction_id", "left_semi")
+    off = changed.select("transaction_date", (-F.col("sales")).alias("sales"), (-F.col("revenue")).alias("revenue"))
+    corrected = latest.filter("action = 'correct'").join(sold.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    amount = F.coalesce("total_amount", F.lit(0)).cast("decimal(38,2)")
+    return off.unionByName(corrected.select("transaction_date", F.lit(1).cast("bigint").alias("sales"), amount.alias("revenue")))
+
+
 def applied_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that count and whose transaction has stored facts."""
     stored = fact.select("transaction_id").filter("transaction_id IS NOT NULL").distinct()

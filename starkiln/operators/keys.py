@@ -17,14 +17,16 @@ interchangeable, so a rerun gives the same (row, key) pairs. A tie-break
 column spreads large runs of identical rows over several range partitions.
 
 `with_unique_key` is the variant for very large tables whose keys only need to
-be distinct, positive and repeatable (fact rows). Equal rows are counted and
-numbered 0, 1, ...; rows are then hash partitioned on their values and that
-number, sorted inside each partition, and the key is the partition index
-shifted left by 33 bits plus the row's position. All of this is a pure
-function of the rows' values: how the input was split, in which order rows
-arrive and whether a task is retried make no difference. With a fixed
+be distinct, positive and repeatable (fact rows). Rows are hash partitioned on
+all their values and sorted by them inside each partition; the key is the
+partition index shifted left by 33 bits plus the row's position. Equal rows lie
+side by side, and it doesn't matter which of them gets which key. So all of this
+is a pure function of the rows' values: how the input was split, in which order
+rows arrive and whether a task is retried make no difference. With a fixed
 partition count a rerun on the same input gives the same keys, and no
-checkpoint (a second full write of the table) is needed. Keys are not dense.
+checkpoint (a second full write of the table) is needed. Keys are not dense. Rows equal in
+every column share a partition, so this is not for tables made up mostly of
+copies of one row.
 """
 
 from __future__ import annotations
@@ -86,10 +88,8 @@ def with_unique_key(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     order = [F.col(c).asc_nulls_last() for c in order_cols]
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
-    tied = counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_rows"))).alias("_copy"))
-    order += [F.col(c).asc_nulls_last() for c in columns if c not in order_cols] + [F.col("_copy").asc()]
-    spread = tied.repartition(n, *[F.col(c) for c in columns], F.col("_copy")).sortWithinPartitions(*order)
+    order += [F.col(c).asc_nulls_last() for c in columns if c not in order_cols]
+    spread = df.repartition(n, *[F.col(c) for c in columns]).sortWithinPartitions(*order)
     position_mask = (1 << _POSITION_BITS) - 1
     start_col = start if isinstance(start, Column) else F.lit(start)
     key = (

@@ -13,13 +13,13 @@ interrupted batch is replayed and overwrites its own partial output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starkiln.functions.dates import utc_day
-from starkiln.operators import conform, dimensions, facts, reports
+from starkiln.operators import changes, conform, dimensions, facts, reports
 from starkiln.operators.keys import max_key
 from starkiln.operators.lookup import lookup_join
 from starkiln.schema import STAGING_COLUMNS, struct
@@ -43,6 +43,14 @@ FILE_LOG_SCHEMA = struct(
 )
 DAILY_SCHEMA = struct("transaction_date date, sales bigint, revenue decimal(38,2)")
 LATE_SCHEMA = struct("load_day date, late_rows bigint, late_revenue decimal(38,2)")
+CHANGE_SCHEMA = struct(
+    "transaction_id string, revision bigint, action string, transaction_date string, customer_id string, gender string, "
+    "age bigint, product_category string, quantity bigint, price_per_unit decimal(10,2), total_amount decimal(10,2), "
+    "source_file string, loaded_at timestamp"
+)
+INVALID_CHANGE_SCHEMA = StructType([*CHANGE_SCHEMA.fields, *struct("reason string").fields])
+ID_TOTALS_SCHEMA = struct("transaction_id string, transaction_date date, sales bigint, revenue decimal(38,2), bucket int")
+VALID_CHANGE_SCHEMA = struct("transaction_id string, revision bigint, action string, transaction_date date, total_amount decimal(10,2)")
 MAX_DATE_SCHEMA = struct("max_date date")
 CUSTOMER_SCHEMA = struct("customer_key bigint, customer_id string, gender string, age bigint")
 PRODUCT_SCHEMA = struct("product_key bigint, product_category string")
@@ -174,10 +182,7 @@ def start_daily_revenue(
 
 def daily_revenue_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final daily totals: the per-batch partial totals summed per date."""
-    partial = BatchLedger(spark, out_dir).read("daily", DAILY_SCHEMA)
-    return partial.groupBy("transaction_date").agg(
-        F.sum("sales").cast("bigint").alias("sales"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
-    )
+    return _summed_by_date(BatchLedger(spark, out_dir).read("daily", DAILY_SCHEMA))
 
 
 def late_rows_dropped(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -189,6 +194,88 @@ def late_rows_dropped(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+# Staged transactions and later changes -> daily revenue ----------------------------
+
+
+def start_corrected_revenue(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    files_per_batch: int = 2,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep daily sales and revenue while stores correct or withdraw earlier sales.
+
+    Sales land in `<landing_dir>/sales`, changes in `<landing_dir>/changes`, in
+    any order and grouping. Of a transaction's valid changes the highest
+    revision counts, also if it lands before the sale: a withdrawal takes back
+    all rows of the transaction, a correction puts one sale in their place.
+
+    Every batch writes signed amounts per date to `daily`: its own sales, and for
+    transactions with a change what is true now minus what was true before. Only
+    these transactions are looked up among earlier sales, which are kept as
+    totals per transaction and date in buckets by transaction id. Invalid changes
+    go to `invalid_changes` with a reason. A NULL amount counts as 0.
+    """
+    ledger = BatchLedger(spark, out_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        arrived = batch.filter("change IS NOT NULL").select("change.*")
+        ledger.write("invalid_changes", batch_id, changes.invalid_changes(arrived))
+        known = ledger.before("valid_changes", batch_id, VALID_CHANGE_SCHEMA)
+        valid = changes.latest_changes(arrived.filter("transaction_id IS NOT NULL"))
+        ledger.write("valid_changes", batch_id, valid.select(*VALID_CHANGE_SCHEMA.fieldNames()))
+        new_changes = ledger.only("valid_changes", batch_id, VALID_CHANGE_SCHEMA)
+
+        sales = batch.filter("sale IS NOT NULL").select("sale.*")
+        totals = sales.groupBy("transaction_id", "transaction_date").agg(
+            F.count(F.lit(1)).cast("bigint").alias("sales"),
+            F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        )
+        ledger.write("sales", batch_id, totals.withColumn("bucket", _id_bucket("transaction_id")), partition_by=["bucket"])
+        new_sales = ledger.only("sales", batch_id, ID_TOTALS_SCHEMA)
+
+        # Transactions whose correction may differ now: changed in this batch, or changed before and sold again.
+        touched = new_changes.select("transaction_id").unionByName(
+            lookup_join(known.select("transaction_id"), new_sales.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        ).distinct().checkpoint(eager=True)
+        buckets = [r[0] for r in touched.select(_id_bucket("transaction_id").alias("b")).distinct().collect()]
+        earlier = ledger.before("sales", batch_id, ID_TOTALS_SCHEMA).filter(F.col("bucket").isin(buckets))
+        sold_before = lookup_join(earlier, touched, "transaction_id", "left_semi")
+        sold_now = sold_before.unionByName(lookup_join(new_sales, touched, "transaction_id", "left_semi"))
+        known = lookup_join(known, touched, "transaction_id", "left_semi")
+
+        before = changes.replaced_sales(sold_before, changes.highest_revisions(known))
+        now = changes.replaced_sales(sold_now, changes.highest_revisions(known.unionByName(new_changes)))
+        taken_back = before.select("transaction_date", (-F.col("sales")).alias("sales"), (-F.col("revenue")).alias("revenue"))
+        signed = new_sales.select("transaction_date", "sales", "revenue").unionByName(now).unionByName(taken_back)
+        ledger.write("daily", batch_id, _summed_by_date(signed))
+        batch.unpersist()
+
+    sales = landed_stream(spark, f"{landing_dir}/sales", TXN_SCHEMA, files_per_batch)
+    arriving = landed_stream(spark, f"{landing_dir}/changes", CHANGE_SCHEMA, files_per_batch)
+    sale, change = F.struct("transaction_id", "transaction_date", "total_amount"), F.struct(*CHANGE_SCHEMA.fieldNames())
+    both = sales.select(sale.alias("sale")).unionByName(arriving.select(change.alias("change")), allowMissingColumns=True)
+    return _run(both, process, f"{out_dir}/_checkpoint", "corrected_revenue", available_now)
+
+
+def _summed_by_date(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("transaction_date").agg(
+        F.sum("sales").cast("bigint").alias("sales"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
+    )
+
+
+def corrected_revenue_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Daily totals after all changes so far; dates left without a sale are gone."""
+    return _summed_by_date(BatchLedger(spark, out_dir).read("daily", DAILY_SCHEMA)).filter("sales != 0")
+
+
+def invalid_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Changes set aside so far, each with its reason."""
+    return BatchLedger(spark, out_dir).read("invalid_changes", INVALID_CHANGE_SCHEMA)
+
+
 # Staged transactions -> late arrivals per load day ----------------------------------
 
 
@@ -322,7 +409,7 @@ def start_star_load(
         new_customers = ledger.only("dim_customer", batch_id, CUSTOMER_SCHEMA)
         # At most HISTORY_BUCKETS values: the history buckets holding earlier
         # sales of customers that gained a tuple in this batch.
-        buckets = [r[0] for r in new_customers.select(_history_bucket().alias("b")).distinct().collect()]
+        buckets = [r[0] for r in new_customers.select(_id_bucket("customer_id").alias("b")).distinct().collect()]
         history = (
             ledger.before("staging", batch_id, HISTORY_SCHEMA)
             .filter(F.col("bucket").isin(buckets))
@@ -337,7 +424,7 @@ def start_star_load(
         written = ledger.only("fact_sales", batch_id, FACT_SCHEMA)
         ledger.write("max_sales_key", batch_id, written.agg(F.max("sales_key").alias("sales_key")))
         matchable = staging.filter(F.col("customer_id").isNotNull() & F.col("product_category").isNotNull())
-        ledger.write("staging", batch_id, matchable.withColumn("bucket", _history_bucket()), partition_by=["bucket"])
+        ledger.write("staging", batch_id, matchable.withColumn("bucket", _id_bucket("customer_id")), partition_by=["bucket"])
         staging.unpersist()
 
     stream = landed_stream(spark, landing_dir, TXN_SCHEMA, files_per_batch)
@@ -349,8 +436,8 @@ HISTORY_BUCKETS = 64
 HISTORY_SCHEMA = StructType(list(STAGING_SCHEMA.fields) + [StructField("bucket", IntegerType())])
 
 
-def _history_bucket():
-    return F.pmod(F.xxhash64("customer_id"), F.lit(HISTORY_BUCKETS)).cast("int")
+def _id_bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(HISTORY_BUCKETS)).cast("int")
 
 
 def streamed_facts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -215,3 +215,53 @@ def test_late_arrivals_stream_equals_batch(spark, workdir):
     streamed = spark_rows(jobs.late_arrivals_totals(spark, out))
     batch = spark_rows(reports.late_arrivals_by_load_day(spark.read.parquet(os.path.join(workdir, "landing"))))
     assert row_multiset(streamed) == row_multiset(batch)
+
+
+def change(tid, revision, action, day, total, loaded):
+    made = dict.fromkeys([f.name for f in jobs.CHANGE_SCHEMA.fields])
+    amount = None if total is None else Decimal(total)
+    return made | {"transaction_id": tid, "revision": revision, "action": action, "transaction_date": day, "total_amount": amount, "source_file": "c", "loaded_at": loaded}
+
+
+CHANGE_ARROW = pa.schema([("revision", pa.int64()), ("action", pa.string())] + [f if f.name != "transaction_date" else pa.field(f.name, pa.string()) for f in TXN_ARROW])
+
+
+def plain_recount(sales, changes):
+    """Daily (sales, revenue) counted anew from all sales and changes."""
+    latest = {}
+    for c in changes:
+        dated = c["transaction_date"] is not None and c["transaction_date"] != "soon"
+        if c["action"] == "withdraw" or (c["action"] == "correct" and dated):
+            latest[c["transaction_id"]] = max(c, latest.get(c["transaction_id"], c), key=lambda x: x["revision"])
+    days = defaultdict(lambda: [0, Decimal(0)])
+    counted = [(s["transaction_date"], s["total_amount"]) for s in sales if s["transaction_id"] is None or s["transaction_id"] not in latest]
+    sold = {s["transaction_id"] for s in sales}
+    counted += [(datetime.date.fromisoformat(c["transaction_date"]), c["total_amount"]) for t, c in latest.items() if t in sold and c["action"] == "correct"]
+    for day, total in counted:
+        days[day][0] += 1
+        days[day][1] += total or 0
+    return {day: tuple(v) for day, v in days.items()}
+
+
+def test_corrected_revenue_equals_a_recount_after_every_delivery(spark, workdir):
+    # Made-up sales and changes: repeats, missing ids and amounts, changes before their sale, old revisions last.
+    days = [datetime.date(2024, 3, d) for d in (1, 2, 3)]
+    at = datetime.datetime(2024, 3, 4, tzinfo=UTC)
+    sale = lambda tid, day, total: txn(tid, days[day], "C1", "F", 30, "Toys", total, "s", at)
+    unpaid = sale("T7", 2, "1.00") | {"total_amount": None}
+    deliveries = [
+        ([sale("T1", 0, "10.00"), sale("T1", 0, "10.00"), sale("T2", 0, "5.00"), sale(None, 1, "2.00")], [change("T3", 2, "correct", "2024-03-03", "8.00", at)]),
+        ([sale("T3", 0, "7.00"), sale("T4", 1, "4.00"), unpaid], [change("T1", 1, "correct", "2024-03-02", "11.00", at), change("T2", 1, "resend", "2024-03-02", "1.00", at)]),
+        ([sale("T1", 2, "10.00"), sale("T3", 1, "7.00")], [change("T3", 1, "withdraw", None, None, at), change("T4", 1, "correct", "soon", "1.00", at), change("T9", 1, "withdraw", None, None, at)]),
+        ([sale("T5", 2, "3.00")], [change("T1", 3, "withdraw", None, None, at), change("T4", 2, "correct", "2024-03-01", None, at), change("T5", 1, "withdraw", None, None, at)]),
+    ]
+    sales, changes = [], []
+    for number, (new_sales, new_changes) in enumerate(deliveries):
+        land(f"{workdir}/in/sales", number, pa.Table.from_pylist(new_sales, TXN_ARROW))
+        land(f"{workdir}/in/changes", number, pa.Table.from_pylist(new_changes, CHANGE_ARROW))
+        sales, changes = sales + new_sales, changes + new_changes
+        jobs.start_corrected_revenue(spark, f"{workdir}/in", f"{workdir}/out", files_per_batch=1).awaitTermination()
+        found = {r[0]: (r[1], r[2]) for r in spark_rows(jobs.corrected_revenue_totals(spark, f"{workdir}/out"))}
+        assert found == plain_recount(sales, changes)
+    aside = {(r.transaction_id, r.reason) for r in jobs.invalid_changes(spark, f"{workdir}/out").collect()}
+    assert aside == {("T2", "unknown action"), ("T4", "no valid date")}
