@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starkiln.operators import checks, dimensions, facts
 from starkiln.operators.keys import with_dense_key
+from starkiln.operators.lookup import lookup_join
 from starkiln.plans.common import count_rows, reader, warehouse
 from starkiln.plans.loads import delivered_lines, write_lenient_load, write_strict_load
 from starkiln.schema import STAGING_COLUMNS, table_schema
@@ -278,34 +279,41 @@ def fact_incremental_append(
     New customers, categories and dates are merged into the dimensions first;
     stored fact rows are never rewritten and new sales keys continue after the
     largest stored one. The loaded_at reached is recorded for the next run.
+
+    Rows that share loaded_at arrive together. The warehouse remembers each
+    loaded_at it has taken in, so a sale is added once and keeps its key, also
+    when the job runs again with the same or an earlier `since`.
     Returns the whole fact table after the append.
     """
     names = ["dim_customer", "dim_product", "dim_date", "fact_sales"]
     wh = _seeded(spark, tables_dir, warehouse_dir, names)
-    txn = _staging(spark, tables_dir)
-    reached_before = None
-    if since is not None:
-        new = txn.filter(F.col("loaded_at") >= F.lit(since))
-    else:
+    new = _staging(spark, tables_dir)
+    if since is None:
         runs = wh.runs("fact_incremental_append")
-        reached_before = runs.agg(F.max("reached")).first()[0] if runs is not None else None
-        new = txn.filter(F.col("loaded_at") > F.lit(reached_before)) if reached_before is not None else txn
+        reached = runs.agg(F.max("reached")).first()[0] if runs is not None else None
+        new = new.filter(F.col("loaded_at") > F.lit(reached)) if reached is not None else new
+    else:
+        new = new.filter(F.col("loaded_at") >= F.lit(since))
+    taken_in, batch = wh.batches("fact_loads"), 1
+    if taken_in is not None:
+        batch += taken_in.agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+        new = lookup_join(new, taken_in.select("loaded_at"), "loaded_at", "left_anti")
     new = new.select(*STAGING_COLUMNS, "loaded_at").checkpoint(eager=True)
+    loads = new.select("loaded_at").distinct().checkpoint(eager=True)
+    reached = loads.agg(F.max("loaded_at")).first()[0]
     staging = new.select(*STAGING_COLUMNS)
 
     _append_members(wh, "dim_customer", dimensions.new_customers(wh.table("dim_customer"), staging))
     _append_members(wh, "dim_product", dimensions.new_products(wh.table("dim_product"), staging))
     _append_members(wh, "dim_date", dimensions.new_dates(wh.table("dim_date"), staging))
 
-    rows = facts.lenient_fact_rows(staging, wh.table("dim_customer"), wh.table("dim_product"), wh.table("dim_date"))
-    # The batch is named by where this run starts. A run that is repeated, also
-    # after a crash before its progress was recorded, replaces its own rows.
-    start = since if since is not None else reached_before
-    batch = int(start.timestamp() * 1_000_000) if start is not None else 0
-    appended = facts.append_facts(wh.table("fact_sales", without_batch=batch), rows)
-    wh.write_batch("fact_sales", appended.checkpoint(eager=True), batch)
-    reached = new.agg(F.max("loaded_at")).first()[0]
     if reached is not None:
+        rows = facts.lenient_fact_rows(staging, wh.table("dim_customer"), wh.table("dim_product"), wh.table("dim_date"))
+        # A batch counts as taken in once its loads are written. After a crash
+        # before that, the next run uses the same number and replaces its rows.
+        appended = facts.append_facts(wh.table("fact_sales", without_batch=batch), rows)
+        wh.write_batch("fact_sales", appended.checkpoint(eager=True), batch)
+        wh.write_batch("fact_loads", loads, batch)
         wh.record_run("fact_incremental_append", {"reached": reached})
     return wh.table("fact_sales")
 

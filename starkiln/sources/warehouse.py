@@ -87,16 +87,20 @@ class Warehouse:
 
     def table(self, name: str, version: str | None = None, without_batch: int | None = None) -> DataFrame:
         """A table with all its batches, or all but one."""
-        path = self.path(name, version)
-        stored = self.spark.read.parquet(path)
-        try:
-            batches = self.spark.read.parquet(f"{path}.batches")
-        except AnalysisException:
+        stored, batches = self.spark.read.parquet(self.path(name, version)), self.batches(name, version)
+        if batches is None:
             return stored
         if without_batch is not None:
             batches = batches.filter(F.col("batch") != without_batch)
         return stored.unionByName(batches.drop("batch"))
 
+    def batches(self, name: str, version: str | None = None) -> DataFrame | None:
+        """The rows added to a table in batches, with their `batch` number; None if there are none."""
+        try:
+            return self.spark.read.parquet(f"{self.path(name, version)}.batches")
+        except AnalysisException:
+            return None
+
     def write_batch(self, name: str, df: DataFrame, batch: int) -> None:
         """Add rows as a numbered batch; writing the same batch again replaces it."""
         df.write.mode("overwrite").parquet(f"{self.path(name)}.batches/batch={batch}")

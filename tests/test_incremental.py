@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from starkiln.plans import builds
@@ -89,6 +91,24 @@ def test_append_repeated_after_a_crash_adds_nothing_twice(spark, sf001, workdir,
     assert again == once
 
 
+def test_appends_with_overlapping_starts_keep_stored_keys(spark, sf001, workdir):
+    txn = spark.read.parquet(f"{sf001}/retail_txn.parquet")
+    stored = [f"wh_{n}" for n in ("customer", "product", "date", "fact")]
+    tables = f"{workdir}/tables"
+    for name in stored:
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(500).write.parquet(f"{tables}/{name}.parquet")
+    start = lambda month: datetime.datetime(2024, month, 1, tzinfo=datetime.timezone.utc)
+    earlier, sizes = {}, []
+    for until, since in ((9, 7), (11, 7), (11, 5), (11, 8)):
+        txn.filter(txn.loaded_at < start(until)).write.mode("overwrite").parquet(f"{tables}/retail_txn.parquet")
+        rows = spark_rows(builds.fact_incremental_append(spark, tables, since=start(since), warehouse_dir=f"{workdir}/wh"))
+        keyed = {r[0]: r for r in rows}
+        assert len(keyed) == len(rows) and earlier.items() <= keyed.items()
+        earlier = keyed
+        sizes.append(len(rows))
+    assert sizes[0] < sizes[1] < sizes[2] == sizes[3]
+
+
 def test_lenient_fact_build_uses_stored_keys(spark, sf001, workdir):
     built = builds.lenient_fact_build(spark, sf001, warehouse_dir=workdir)
     keys = [r[0] for r in spark_rows(built.select("sales_key"))]
