@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starkiln.llm import (
@@ -260,14 +261,27 @@ def test_language_scores_match_plain_counts(docs, nothing):
     assert scoring.score_corpus(nothing, nothing.doc_id > 0).count() == 0
 
 
-def test_pair_model_beats_frequencies_and_is_normalised():
+def test_pair_model_beats_frequencies_and_is_normalised(spark):
     rng = np.random.default_rng(3)
-    pairs = rng.integers(1, 20, (12, 12)).astype(float)
+    pairs = rng.integers(1, 20, (12, 12))
     pairs[np.arange(12), (np.arange(12) + 1) % 12] = 900
-    table = scoring.train_vectors(pairs, dimensions=12)
-    frequency = pairs.sum(axis=0) / pairs.sum()
-    assert np.allclose((10**table).sum(axis=1), 1)
-    assert (pairs * table).sum() > (pairs * np.log10(frequency)).sum() * 0.6
+    codes = (np.arange(12)[:, None] << 32 | np.arange(12)).astype(np.uint64)
+    table = spark.createDataFrame([(0, bytearray(codes.tobytes()), bytearray(pairs.astype(np.int64).tobytes()))], "bucket int, hashes binary, counts binary")
+    shares = pairs.sum(axis=0) / pairs.sum()
+    vectors = scoring.train_vectors(table, shares)
+    none = np.zeros(0)
+    model = scoring.LanguageModel(none, none, none, shares, *vectors)
+    found = np.array([[model.log10(np.array([i]), np.array([j]))[0] for j in range(12)] for i in range(12)])
+    assert np.allclose((10**found).sum(axis=1), 1, atol=1e-4)
+    assert (pairs * found).sum() > (pairs * np.log10(shares)).sum() * 0.6
+
+
+def test_every_row_gets_its_own_language_scores(spark):
+    rows = [(1, "a b a b"), (1, "b c"), (1, "b c"), (None, "a"), (None, None), (2, "a b a b")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = scoring.score_corpus(table, F.lit(True)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 2), (1, 3), (1, 3), (1, 5), (2, 5)]
+    assert len({round(r.score, 6) for r in found if r.n_tokens == 5}) == len({round(r.score, 6) for r in found if r.n_tokens == 3}) == 1
 
 
 def plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
