@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkiln.operators.lookup import lookup_join
@@ -41,7 +41,7 @@ MAX_REPEATED_PERCENT = 20
 MAX_REJECTED = 0.05
 MAX_ERROR = 0.1
 MIN_CAUGHT = 0.05
-MAX_LABELLED = 100_000
+PARTS = 1000
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals"]
 
@@ -142,32 +142,45 @@ def fit_cutoffs(
     max_rejected: float = MAX_REJECTED,
     max_error: float = MAX_ERROR,
     min_caught: float = MIN_CAUGHT,
-    max_labelled: int = MAX_LABELLED,
 ) -> DataFrame:
     """(stratum, cutoffs): for each stratum a map from rule to the largest value that passes.
 
     `labelled` holds measured texts with a boolean `good_col`; rows where it is
-    null are ignored. Strata with more than about `max_labelled` labelled texts
-    use a sample of about that size, drawn by a hash of the measures.
+    null are ignored. All others count. Texts are counted by value, and the values
+    are cut into parts, of which only the one that holds the cutoff is sorted.
     """
     rows = labelled.filter(F.col(good_col).isNotNull() & ~fixed_limits_failed())
-    drawn = F.pmod(F.xxhash64(*MEASURES), F.lit(1_000_000)) / 1_000_000
-    rows = rows.select(F.col(stratum_col).alias("stratum"), F.col(good_col).alias("good"), drawn.alias("drawn"), *[_value(rule).alias(rule) for rule in RULES])
-    sizes = rows.groupBy("stratum").count().select(F.col("stratum").alias("_stratum"), (F.lit(float(max_labelled)) / F.col("count")).alias("_part"))
-    sizes = sizes.checkpoint(eager=True)
-    error = max_error / max(len(RULES) * sizes.count(), 1)
-    rate = max_rejected / len(RULES)
-    sampled = lookup_join(rows, sizes, F.col("stratum").eqNullSafe(F.col("_stratum"))).filter(F.col("drawn") < F.col("_part"))
-    values = {rule: F.sort_array(F.collect_list(F.when(F.col("good"), F.col(rule))), asc=False) for rule in RULES}
-    bad = {f"{rule}_bad": F.collect_list(F.when(~F.col("good"), F.col(rule))) for rule in RULES}
-    found = sampled.groupBy("stratum").agg(*[v.alias(k) for k, v in (values | bad).items()])
-    found = found.withColumn("allowed", allowed_rejections(F.size(next(iter(RULES))).cast("bigint"), rate, F.lit(error)))
-    cutoffs = []
-    for rule in RULES:
-        cutoff = F.when(F.col("allowed") >= 0, F.get(rule, F.col("allowed").cast("int")))
-        caught = F.transform(F.array(cutoff), lambda limit: F.size(F.filter(f"{rule}_bad", lambda v: v > limit)))[0]
-        cutoffs.append(F.when(caught >= min_caught * F.greatest(F.size(f"{rule}_bad"), F.lit(1)), cutoff).alias(rule))
-    return found.select("stratum", *cutoffs).select("stratum", F.struct(*RULES).alias("cutoffs"))
+    values = F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), _value(rule).alias("value")) for rule in RULES]))
+    counted = rows.select(F.col(stratum_col).alias("stratum"), F.col(good_col).alias("is_good"), values).groupBy("stratum", "rule", "value")
+    counted = counted.agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
+    counted = counted.withColumn("part", F.floor(F.col("value") * PARTS)).checkpoint(eager=True)
+    # A few rows per stratum and rule from here on, but for the counted values.
+    strata = counted.filter(F.col("rule") == next(iter(RULES))).groupBy("stratum").agg(F.sum("good").alias("n")).checkpoint(eager=True)
+    error = max_error / max(len(RULES) * strata.count(), 1)
+    strata = strata.select("stratum", allowed_rejections(F.col("n"), max_rejected / len(RULES), F.lit(error)).alias("allowed"))
+
+    def same(*columns: str) -> Column:
+        return F.expr(" AND ".join(f"{c} <=> _{c}" for c in columns))
+
+    def above(order: str, *within: str) -> Column:
+        """The good texts with a greater value."""
+        greater = Window.partitionBy("stratum", "rule", *within).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("good").over(greater), F.lit(0))
+
+    good = counted.filter("good > 0")
+    parts = good.groupBy("stratum", "rule", "part").agg(F.sum("good").alias("good")).withColumn("above", above("part"))
+    parts = lookup_join(parts, strata.withColumnRenamed("stratum", "_stratum"), same("stratum")).filter("above <= allowed")
+    lowest = parts.groupBy(F.col("stratum").alias("_stratum"), F.col("rule").alias("_rule")).agg(
+        F.min("part").alias("_part"), F.min_by("above", "part").alias("before"), F.first("allowed").alias("allowed")
+    )
+    inside = lookup_join(good, lowest.checkpoint(eager=True), same("stratum", "rule", "part")).withColumn("above", F.col("before") + above("value", "part"))
+    cutoffs = inside.filter("above <= allowed").groupBy(F.col("stratum").alias("_stratum"), F.col("rule").alias("_rule")).agg(F.min("value").alias("cutoff"))
+    bad = lookup_join(counted, cutoffs.checkpoint(eager=True), same("stratum", "rule"), "left").groupBy("stratum", "rule").agg(
+        F.first("cutoff").alias("cutoff"), F.sum("bad").alias("bad"), F.sum(F.when(F.col("value") > F.col("cutoff"), F.col("bad")).otherwise(0)).alias("caught")
+    )
+    useful = F.when(F.col("caught") >= min_caught * F.greatest("bad", F.lit(1)), F.col("cutoff"))
+    found = bad.groupBy("stratum").agg(*[F.max(F.when(F.col("rule") == rule, useful)).alias(rule) for rule in RULES])
+    return found.select("stratum", F.struct(*RULES).alias("cutoffs"))
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang") -> DataFrame:

@@ -196,6 +196,19 @@ def test_cutoffs_limit_false_rejections(spark):
     assert quality_rules.fit_cutoffs(labelled.limit(0)).count() == 0
 
 
+def test_cutoffs_come_from_all_labelled_texts(spark):
+    """Made-up measures: 150,000 good texts, each with its own share of symbols, so every text moves the cutoff."""
+    n, words = 150_000, 1_000_000
+    constant = {"word_chars": 5_000_000, "n_dup_lines": 0, "n_repeat_words": 0, "n_lines": 20, "n_marks": 0, "n_capitals": 50}
+    measures = [F.lit(v).cast("bigint").alias(k) for k, v in constant.items()]
+    good = spark.range(n).select(F.lit("en").alias("lang"), F.lit(True).alias("good"), F.lit(words).cast("bigint").alias("n_words"), F.col("id").alias("n_symbols"), *measures)
+    bad = good.filter("n_symbols < 100").withColumns({"good": F.lit(False), "n_symbols": F.lit(words).cast("bigint")})
+    cutoff = quality_rules.fit_cutoffs(good.unionByName(bad)).first().cutoffs.symbols_per_word
+    error, rate = quality_rules.MAX_ERROR / len(quality_rules.RULES), quality_rules.MAX_REJECTED / len(quality_rules.RULES)
+    allowed = spark.range(1).select(quality_rules.allowed_rejections(F.lit(n).cast("bigint"), rate, F.lit(error))).first()[0]
+    assert cutoff == (n - 1 - allowed) / words
+
+
 def test_ids_on_different_texts_stay_apart(spark):
     """One id on two unlike texts doesn't merge the groups of these texts."""
     one, two = ("".join(f"{w}{i} " for i in range(60)) for w in "ab")
