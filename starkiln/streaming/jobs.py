@@ -241,10 +241,11 @@ def start_corrected_revenue(
             lookup_join(known.select("transaction_id"), new_sales.select("transaction_id").distinct(), "transaction_id", "left_semi")
         ).distinct().checkpoint(eager=True)
         buckets = [r[0] for r in touched.select(_id_bucket("transaction_id").alias("b")).distinct().collect()]
+        # Only these transactions' totals and changes are kept on: every step below reads them several times.
         earlier = ledger.before("sales", batch_id, ID_TOTALS_SCHEMA).filter(F.col("bucket").isin(buckets))
-        sold_before = lookup_join(earlier, touched, "transaction_id", "left_semi")
-        sold_now = sold_before.unionByName(lookup_join(new_sales, touched, "transaction_id", "left_semi"))
-        known = lookup_join(known, touched, "transaction_id", "left_semi")
+        sold_before = lookup_join(earlier, touched, "transaction_id", "left_semi").checkpoint(eager=True)
+        sold_now = sold_before.unionByName(lookup_join(new_sales, touched, "transaction_id", "left_semi")).checkpoint(eager=True)
+        known = lookup_join(known, touched, "transaction_id", "left_semi").checkpoint(eager=True)
 
         before = changes.replaced_sales(sold_before, changes.highest_revisions(known))
         now = changes.replaced_sales(sold_now, changes.highest_revisions(known.unionByName(new_changes)))
