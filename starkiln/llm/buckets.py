@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +40,18 @@ def joined(column: pa.ChunkedArray | pa.Array, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in column.to_pylist() if x), dtype)
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them all, as most are below 256."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def joined_counts(column: pa.ChunkedArray | pa.Array, hashes: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Narrow counts packed in a binary column, one after the other; `hashes` has a 64-bit value for each."""
+    lengths = pc.binary_length(hashes).to_pylist()
+    found = [np.frombuffer(x, f"u{8 * len(x) // n}") for x, n in zip(column.to_pylist(), lengths) if x]
+    return np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int32)
+
+
 def packed_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Rows as a record batch; numpy arrays become bytes."""
     columns = zip(*rows) if rows else [[] for _ in schema]

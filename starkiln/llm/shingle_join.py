@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.llm.buckets import bucket_count, by_bucket, joined, packed_rows
+from starkiln.llm.buckets import bucket_count, by_bucket, joined, joined_counts, narrow, packed_rows
 from starkiln.llm.components import connected_groups
 from starkiln.llm.texts import TextRun, mix, text_runs, words
 from starkiln.operators.lookup import lookup_join, split_hot_keys_join
@@ -94,7 +94,7 @@ def _spread_grams(docs: DataFrame, width: int, buckets: int) -> DataFrame:
                 for b, at in by_bucket(grams, buckets):
                     counts = np.bincount(owner[at], minlength=len(own))
                     here = np.flatnonzero(counts)
-                    rows.append((b, _GRAMS, names[own[here]], counts[here].astype(np.int32), grams[at]))
+                    rows.append((b, _GRAMS, names[own[here]], narrow(counts[here]), grams[at]))
                 yield packed_rows(rows, _PARTS)
 
     return docs.mapInArrow(spread, _PARTS_DDL)
@@ -109,7 +109,7 @@ def _keep_shared(buckets: int):
 
     def keep(table: pa.Table) -> pa.Table:
         part = _pick(table, _GRAMS)
-        names, counts, grams = joined(part["first"], np.uint64), joined(part["second"], np.int32), joined(part["third"], np.uint64)
+        names, counts, grams = joined(part["first"], np.uint64), joined_counts(part["second"], part["first"]), joined(part["third"], np.uint64)
         _, first = np.unique(names, return_index=True)  # a set that several tasks sent counts once
         kept = np.zeros(len(names), bool)
         kept[first] = True
@@ -120,7 +120,10 @@ def _keep_shared(buckets: int):
         sets = np.repeat(np.diff(edges), np.diff(edges)).astype(np.int32)
         common = sets > 1
         grams, owners, sets = grams[common], owners[order[common]], sets[common]
-        rows = [(b, _GRAMS, owners[x], sets[x], grams[x]) for b, x in by_bucket(owners, buckets)]
+        # By set, so that its repeated name compresses well.
+        order = np.argsort(owners, kind="stable")
+        grams, owners, sets = grams[order], owners[order], sets[order]
+        rows = [(b, _GRAMS, owners[x], narrow(sets[x]), grams[x]) for b, x in by_bucket(owners, buckets)]
         others = table.filter(pa.array(table["kind"].to_numpy() != _GRAMS))
         return pa.concat_tables([pa.Table.from_batches([packed_rows(rows, _PARTS)]), others.cast(_PARTS)])
 
@@ -139,7 +142,7 @@ def _assemble(percent: int):
         ids, names, sizes = joined(docs["first"], np.int64), joined(docs["second"], np.int64), joined(docs["third"], np.int64)
         sets, first = np.unique(joined(known["first"], np.uint64), return_index=True)
         set_sizes = joined(known["second"], np.int64)[first]
-        owners, spread, grams = joined(part["first"], np.uint64), joined(part["second"], np.int32), joined(part["third"], np.uint64)
+        owners, spread, grams = joined(part["first"], np.uint64), joined_counts(part["second"], part["first"]), joined(part["third"], np.uint64)
         order = np.lexsort((grams, spread, owners))
         owners, grams = owners[order], grams[order]
         edges = np.searchsorted(owners, sets), np.searchsorted(owners, sets, "right")

@@ -9,12 +9,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starkiln.llm import (
     bpe,
+    buckets,
     components,
     decontamination,
     line_dedup,
@@ -168,6 +170,23 @@ def test_similar_documents_of_many_close_copies_in_blocks(spark):
         assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_shared_ngrams_are_sent_by_set_with_short_counts(spark):
+    near = spark.createDataFrame([(i, BASE + f" {i}") for i in range(20)], "id bigint, text string")
+    parts = shingle_join._spread_grams(near, 5, 2)
+    kept = parts.groupBy("bucket").applyInArrow(shingle_join._keep_shared(2), shingle_join._PARTS_DDL).filter(F.col("kind") == shingle_join._GRAMS).collect()
+    assert kept
+    for row in kept:
+        owners = np.frombuffer(row["first"], np.uint64)
+        assert (owners[1:] >= owners[:-1]).all() and len(row["second"]) == len(owners)
+
+
+def test_counts_of_any_size_survive_packing():
+    parts = [np.array(counts, np.int64) for counts in ([1, 255], [], [256, 3, 70_000], [65_535])]
+    packed = pa.array([buckets.narrow(part).tobytes() for part in parts])
+    hashes = pa.array([np.zeros(len(part), np.uint64).tobytes() for part in parts])
+    assert buckets.joined_counts(packed, hashes).tolist() == [1, 255, 256, 3, 70_000, 65_535]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     texts = {name: sentence(300 + i, 60) for i, name in enumerate("abcd")}
     rows = [(5, "a"), (5, "a"), (None, "b"), (None, "b"), (3, "b"), (4, "c"), (9, "c"), (9, "d")]
