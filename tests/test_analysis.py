@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from math import log, sqrt
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -56,6 +57,20 @@ def test_dependencies_equal_a_search_of_all_sets(spark, max_share):
         assert sum(sum(g) - max(g) for g in groups.values()) == found[rule]
 
 
+def test_dependencies_move_few_copies_of_the_rows(spark):
+    """All sets of columns are counted from about one copy of the rows per column on disk."""
+    columns = [f"c{i}" for i in range(6)]
+    df = spark.range(20_000).select(*[F.pmod(F.xxhash64("id", F.lit(i)), F.lit(60)).alias(c) for i, c in enumerate(columns)])
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> dict[Path, int]:
+        return {f: f.stat().st_size for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    assert len(dependencies.column_dependencies(df, columns)) == 30
+    assert sum(size for f, size in shuffled().items() if f not in before) < 20_000 * len(columns) * 8 * len(columns)
+
+
 def test_dependencies_of_an_empty_table(spark):
     df = spark.createDataFrame([], "a string, b int")
     assert dependencies.column_dependencies(df, ["a", "b"]) == {((), "a"): 0, ((), "b"): 0}
