@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.dates import date_smart_key
 from starkiln.operators import checks, dimensions, facts, history, repair
-from starkiln.operators.fences import spread
 from starkiln.operators.keys import with_unique_key
 from starkiln.operators.lookup import broadcast_if_small, lookup_join, split_hot_keys_join
 from starkiln.plans.builds import STORED, lenient_star, require_sound
@@ -35,7 +34,9 @@ def load_csv_folder(spark: SparkSession, csv_path: str, warehouse_dir: str | Non
     """
     wh = warehouse(spark, warehouse_dir)
     version = wh.new_version()
-    loaded = write_lenient_load(wh, version, spread(read_delivered_files(spark, csv_path)), max_errors=None)
+    # Parsing takes the most work: large and small files are dealt out evenly for it.
+    lines = read_delivered_files(spark, csv_path).repartition("file_name", "line_no")
+    loaded = write_lenient_load(wh, version, lines, max_errors=None)
     built = lenient_star(wh, version, loaded["staging"].select(*STAGING_COLUMNS))
     require_sound(built)
     wh.publish(version)

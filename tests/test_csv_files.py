@@ -76,3 +76,22 @@ def test_no_line_is_lost_when_split_sizes_change_before_the_read(spark, workdir)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == [(i + 1, f"line {i}") for i in range(50_000)]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, workdir):
+    folders = 40 * spark.sparkContext.defaultParallelism
+    for i in range(folders):
+        os.makedirs(os.path.join(workdir, f"store={i}"))
+        with open(os.path.join(workdir, f"store={i}", "sales.csv"), "w") as file:
+            file.write(f"line {i}\n")
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    spark.sparkContext.setJobGroup("listing", "many folders")
+    try:
+        lines = read_delivered_files(spark, workdir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < folders / 2
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    assert sorted(r.line for r in lines.collect()) == sorted(f"line {i}" for i in range(folders))
